@@ -126,3 +126,32 @@ def collector_event_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("received"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("well_formed"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("malformed"))
+
+
+def user_event_sessions(spark: SparkSession, folder: str, gap_hours: int = 6,
+                        chunk_seconds: int = 86_400) -> DataFrame:
+    """Per user, sessions of shared events split by gaps over 6 hours, with value sums."""
+    from keyedflow.operators.scan import sessions, time_chunk
+
+    rows = read_table(spark, folder, "events").where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "ts", "value")
+    gap = gap_hours * 3600
+    tagged = sessions(rows, ["user_id"], "ts", gap, time_chunk("ts", chunk_seconds))
+    out = tagged.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"),
+        F.sum("value").alias("value_sum"))
+    return out.select("user_id", "session_start",
+                      F.timestamp_micros(F.unix_micros("_last") + F.lit(gap * 1_000_000))
+                      .alias("session_end"), "events", "value_sum")
+
+
+USER_EVENT_SESSIONS_SQL = """
+WITH e AS (SELECT user_id, ts, value,
+                  lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM events
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 6 HOUR THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM e)
+SELECT user_id, min(ts) AS session_start, max(ts) + INTERVAL 6 HOUR AS session_end,
+       count(*)::BIGINT AS events, sum(value) AS value_sum
+FROM s GROUP BY user_id, sid
+"""

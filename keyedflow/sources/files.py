@@ -47,8 +47,8 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     split at ``\\n``; a file is the unit of work, never the whole tree.  The
     last line's terminator leaves an empty tail, which is not a line.
     """
-    whole = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(root).select(file_path().alias("path"), "value"))
+    whole = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+             .select(file_path().alias("path"), "value"))
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     lines = whole.where(F.col("value") != "").select(
