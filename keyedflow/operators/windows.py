@@ -29,15 +29,21 @@ def type_counts(events: DataFrame, size_seconds: int = 2, ts: str = "ts",
 
 def with_watermark_check(rows: DataFrame, delay_seconds: float = 1, size_seconds: int = 2,
                          ts: str = "ts", order: str = "seq", keys: Sequence[str] = (),
-                         rows_per_chunk: int = SEQ_CHUNK_ROWS) -> DataFrame:
+                         rows_per_chunk: int = SEQ_CHUNK_ROWS,
+                         seen_before_us: int | None = None) -> DataFrame:
     """Add ``watermark`` (before the row) and ``late`` for each row, in ``order``.
 
     ``keys`` gives one watermark per key (for example per log); none gives
     one for the whole input, still computed in parallel chunks of ``order``.
+    ``seen_before_us`` is the largest event time (epoch microseconds) of
+    rows that came before this input, as a stream carries it between
+    micro-batches.
     """
     delay_us = int(delay_seconds * 1_000_000)
     seen = running(rows, list(keys), [order], seq_chunk(order, rows_per_chunk),
                    F.unix_micros(F.col(ts)), how="max", inclusive=False, out="_max_before")
+    if seen_before_us is not None:
+        seen = seen.withColumn("_max_before", F.greatest("_max_before", F.lit(seen_before_us)))
     watermark = F.timestamp_micros(F.col("_max_before") - F.lit(delay_us))
     window_end_us = F.unix_micros(window_start(ts, size_seconds)) + F.lit(size_seconds * 1_000_000)
     late = F.coalesce(window_end_us - F.lit(1000) <= F.col("_max_before") - F.lit(delay_us),
