@@ -68,8 +68,14 @@ def read_queue_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: redelivered copies share (topic, partition, offset)."""
+def distinct_records(records: DataFrame, within_watermark: bool = False) -> DataFrame:
+    """One row per record: redelivered copies share (topic, partition, offset).
+
+    On a watermarked stream, ``within_watermark`` keeps each record id in
+    state only until the watermark passes its time, so state stays bounded.
+    """
+    if within_watermark:
+        return records.dropDuplicatesWithinWatermark(RECORD_ID)
     return records.dropDuplicates(RECORD_ID)
 
 
@@ -84,14 +90,15 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def topic_lines(records: DataFrame, topic: str = "word-lines") -> DataFrame:
+def topic_lines(records: DataFrame, topic: str = "word-lines",
+                within_watermark: bool = False) -> DataFrame:
     """Decoded text lines of one topic, each record once: ``value_text``, ``ts``, ``account``.
 
     The topic filter comes first so it reaches the Parquet scan (or the
     subscription) before the de-duplicating shuffle.
     """
     one_topic = records.where(F.col("topic") == topic)
-    return distinct_records(one_topic).select(
+    return distinct_records(one_topic, within_watermark).select(
         decode_utf8("value").alias("value_text"),
         F.col("timestamp").alias("ts"),
         decode_utf8("key").alias("account"),
