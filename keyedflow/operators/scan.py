@@ -28,6 +28,17 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Equi-join on ``cols`` where null keys match each other (a null key is a group too)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
 def seq_chunk(order: str, rows_per_chunk: int) -> Column:
     """Chunk of a dense integer order column (such as an arrival number)."""
     return F.floor(F.col(order) / F.lit(rows_per_chunk)).cast("bigint")
@@ -59,7 +70,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(*part, agg("_chunk_total").over(earlier).alias("_before"))
-    joined = local.join(offsets, part, "left")
+    joined = join_on(local, offsets, part, "left")
     if how == "sum":
         combined = F.when(F.col("_local").isNull() & F.col("_before").isNull(), F.lit(None)) \
             .otherwise(F.coalesce("_local", F.lit(0)) + F.coalesce("_before", F.lit(0)))
@@ -107,7 +118,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float, ch
     summary = summary.withColumn("_carry", F.max("_real_start").over(earlier)).select(
         *part, "_first", "_first_real", "_carry")
 
-    joined = local.join(summary, part, "inner")
+    joined = join_on(local, summary, part, "inner")
     continues = (F.col("_local_start") == F.col("_first")) & ~F.col("_first_real")
     start_us = F.when(continues, F.col("_carry")).otherwise(F.col("_local_start"))
     return joined.withColumn(out, F.timestamp_micros(start_us)).drop(

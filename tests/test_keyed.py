@@ -36,7 +36,8 @@ def test_heartbeats_include_idle_ticks(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(-5, 5)), min_size=1, max_size=40),
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(-5, 5)),
+                min_size=1, max_size=40),
        st.integers(1, 7))
 def test_chunked_running_values_equal_brute_force(spark, rows, chunk):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)],
@@ -54,14 +55,15 @@ def test_chunked_running_values_equal_brute_force(spark, rows, chunk):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("xy"), st.integers(0, 60)), min_size=1, max_size=40),
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(0, 60)),
+                min_size=1, max_size=40),
        st.integers(1, 20))
 def test_chunked_sessions_equal_brute_force(spark, rows, chunk):
     df = spark.createDataFrame([(k, ts(t)) for k, t in rows], "k string, ts timestamp")
     got = sessions(df, ["k"], "ts", 5, time_chunk("ts", chunk)).collect()
-    got = sorted((r.k, secs(r.ts), secs(r.session_start)) for r in got)
+    got = sorted(((r.k, secs(r.ts), secs(r.session_start)) for r in got), key=repr)
     expect = []
-    for key in "xy":
+    for key in ["x", "y", None]:
         times = sorted(t for k, t in rows if k == key)
         start = None
         prev = None
@@ -70,7 +72,7 @@ def test_chunked_sessions_equal_brute_force(spark, rows, chunk):
                 start = t
             expect.append((key, t, start))
             prev = t
-    assert got == sorted(expect)
+    assert got == sorted(expect, key=repr)
 
 
 def test_no_window_over_a_whole_key(spark):
