@@ -155,3 +155,10 @@ SELECT user_id, min(ts) AS session_start, max(ts) + INTERVAL 6 HOUR AS session_e
        count(*)::BIGINT AS events, sum(value) AS value_sum
 FROM s GROUP BY user_id, sid
 """
+
+
+def printed_type_counts(spark: SparkSession, folder: str, one_task: bool = False) -> DataFrame:
+    """The event-time type counts, printed to the console in parallel (or through one task)."""
+    from keyedflow.sinks import print_rows
+
+    return print_rows(event_time_type_counts(spark, folder), one_task)
