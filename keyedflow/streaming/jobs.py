@@ -25,8 +25,12 @@ from keyedflow.operators.words import word_occurrences
 from keyedflow.session import exists, list_dir
 from keyedflow.streaming.processors import (
     CUMULATIVE_OUTPUT,
+    HEARTBEAT_OUTPUT,
+    RESETTING_OUTPUT,
     RUNNING_OUTPUT,
     CumulativeTotals,
+    Heartbeat,
+    ResettingCount,
     RunningCount,
 )
 
@@ -216,12 +220,38 @@ def running_count_stream(rows: DataFrame, key: str = "key") -> DataFrame:
         RunningCount(), RUNNING_OUTPUT, "Append", "None")
 
 
+def resetting_count_stream(rows: DataFrame, period_seconds: float = 10, key: str = "key",
+                           delay: str = "10 seconds") -> DataFrame:
+    """Per key: running count cleared every period from the key's first row (event-time timers)."""
+    marked = rows.select("seq", "ts", "payload", key).withWatermark("ts", delay)
+    return marked.groupBy(key).transformWithStateInPandas(
+        ResettingCount(period_seconds), RESETTING_OUTPUT, "Append", "EventTime")
+
+
+def heartbeat_stream(rows: DataFrame, interval_seconds: float = 2, key: str = "key",
+                     delay: str = "10 seconds") -> DataFrame:
+    """Per key: ticks every interval from the first row with rows since the last tick, zeros too."""
+    marked = rows.select("ts", key).withWatermark("ts", delay)
+    return marked.groupBy(key).transformWithStateInPandas(
+        Heartbeat(interval_seconds), HEARTBEAT_OUTPUT, "Append", "EventTime")
+
+
+def trim_idle_tail(ticks: DataFrame, key: str = "key") -> DataFrame:
+    """Heartbeats up to each key's last tick that counted rows (the end of its input)."""
+    last = ticks.where(F.col("cnt") > 0).groupBy(key).agg(F.max("tick").alias("_last"))
+    return ticks.join(last, key, "inner").where(F.col("tick") <= F.col("_last")).drop("_last")
+
+
 def window_sums_stream(rows: DataFrame, size: str = "1 second", delay: str | None = "2 hours",
                        word: str = "word", weight: str = "w", ts: str = "ts") -> DataFrame:
-    """Sums of weights per tumbling window and word, final once the watermark passes."""
-    valid = rows.where(F.col(word).isNotNull() & F.col(weight).isNotNull())
-    marked = valid.withWatermark(ts, delay) if delay else valid
-    summed = (marked.groupBy(F.window(ts, size).alias("win"), word)
+    """Sums of weights per tumbling window and word, final once the watermark passes.
+
+    Rows without a word or weight are set aside; Spark may apply that filter
+    before the watermark, so such rows do not move event time.
+    """
+    marked = rows.withWatermark(ts, delay) if delay else rows
+    valid = marked.where(F.col(word).isNotNull() & F.col(weight).isNotNull())
+    summed = (valid.groupBy(F.window(ts, size).alias("win"), word)
               .agg(F.sum(weight).cast("bigint").alias("total")))
     return summed.select(F.col("win.start").alias("window_start"), word, "total")
 
