@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import running, seq_chunk, time_chunk
+from keyedflow.operators.scan import running, running_many, seq_chunk, time_chunk
 
 SEQ_CHUNK_ROWS = 1 << 20
 
@@ -27,12 +27,10 @@ def retract_changelog(rows: DataFrame, key: str = "word", weight: str = "w", ord
     Columns: <order>, is_add, <key>, <out>.  n rows of a key give 2n - 1 changes.
     """
     valid = rows.where(F.col(key).isNotNull() & F.col(weight).isNotNull())
-    totals = running(valid, [key], [order], seq_chunk(order, rows_per_chunk), weight,
-                     how="sum", out="_new")
-    seen = running(totals, [key], [order], seq_chunk(order, rows_per_chunk), F.lit(1),
-                   how="sum", inclusive=False, out="_seen")
+    seen = running_many(valid, [key], [order], seq_chunk(order, rows_per_chunk),
+                        [(weight, "sum", "_new"), (F.lit(1), "sum", "_nth")])
     old = F.col("_new") - F.col(weight)
-    changes = F.when(F.col("_seen").isNull(),
+    changes = F.when(F.col("_nth") == 1,
                      F.array(F.struct(F.lit(True).alias("is_add"), F.col("_new").alias("v"))))\
         .otherwise(F.array(F.struct(F.lit(False).alias("is_add"), old.alias("v")),
                            F.struct(F.lit(True).alias("is_add"), F.col("_new").alias("v"))))

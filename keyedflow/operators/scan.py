@@ -58,27 +58,43 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     decrease along it.  With ``inclusive=False`` a row sees only earlier rows
     (null when there are none).
     """
-    agg = _AGGS[how]
+    return running_many(df, keys, order, chunk, [(value, how, out)], inclusive)
+
+
+def running_many(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column,
+                 specs: Sequence[tuple[Column | str, str, str]], inclusive: bool = True) -> DataFrame:
+    """Several running values in one pass: ``specs`` holds (value, how, out) triples."""
     keys = list(keys)
-    value = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn("_chunk", chunk).withColumn("_v", value)
+    base = df.withColumn("_chunk", chunk)
+    names = []
+    for i, (value, _, _) in enumerate(specs):
+        base = base.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
+        names.append(f"_v{i}")
     part = keys + ["_chunk"]
     frame = (Window.partitionBy(*part).orderBy(*_cols(order))
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    local = base.withColumn("_local", agg("_v").over(frame))
-    totals = base.groupBy(*part).agg(agg("_v").alias("_chunk_total"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*part, agg("_chunk_total").over(earlier).alias("_before"))
+    local = base
+    for i, (_, how, _) in enumerate(specs):
+        local = local.withColumn(f"_l{i}", _AGGS[how](f"_v{i}").over(frame))
+    totals = base.groupBy(*part).agg(*[_AGGS[how](f"_v{i}").alias(f"_t{i}")
+                                       for i, (_, how, _) in enumerate(specs)])
+    offsets = totals.select(*part, *[_AGGS[how](f"_t{i}").over(earlier).alias(f"_b{i}")
+                                     for i, (_, how, _) in enumerate(specs)])
     joined = join_on(local, offsets, part, "left")
-    if how == "sum":
-        combined = F.when(F.col("_local").isNull() & F.col("_before").isNull(), F.lit(None)) \
-            .otherwise(F.coalesce("_local", F.lit(0)) + F.coalesce("_before", F.lit(0)))
-    elif how == "max":
-        combined = F.greatest("_local", "_before")
-    else:
-        combined = F.least("_local", "_before")
-    return joined.withColumn(out, combined).drop("_chunk", "_v", "_local", "_before")
+    for i, (_, how, out) in enumerate(specs):
+        here, before = F.col(f"_l{i}"), F.col(f"_b{i}")
+        if how == "sum":
+            combined = F.when(here.isNull() & before.isNull(), F.lit(None)) \
+                .otherwise(F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0)))
+        elif how == "max":
+            combined = F.greatest(here, before)
+        else:
+            combined = F.least(here, before)
+        joined = joined.withColumn(out, combined)
+    helpers = ["_chunk"] + names + [f"_{p}{i}" for i in range(len(specs)) for p in "lb"]
+    return joined.drop(*helpers)
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float, chunk: Column,

@@ -21,12 +21,13 @@ def heavy_hitters(items: DataFrame, share: float = 0.01, item: str = "word",
     items within the sketch's error below the share may also appear.
     """
     candidates = int(2 / share) + 10
-    total = items.agg(F.count(F.lit(1))).scalar()
-    sketch = items.agg(F.expr(f"approx_top_k({item}, {candidates}, {tracked})").alias("top"))
-    found = sketch.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias(item), F.col("t.count").cast("bigint").alias("est_cnt"))
-    threshold = F.lit(share - share * 0.05) * total
-    return found.where(F.col("est_cnt") >= threshold)
+    # One pass: the exact total and the sketch come from the same aggregation.
+    sketch = items.agg(F.count(F.lit(1)).alias("_n"),
+                       F.expr(f"approx_top_k({item}, {candidates}, {tracked})").alias("_top"))
+    found = sketch.select("_n", F.explode("_top").alias("t")).select(
+        "_n", F.col("t.item").alias(item), F.col("t.count").cast("bigint").alias("est_cnt"))
+    threshold = F.lit(share - share * 0.05) * F.col("_n")
+    return found.where(F.col("est_cnt") >= threshold).select(item, "est_cnt")
 
 
 def approx_distinct(column: Column | str, relative_error: float = 0.01) -> Column:

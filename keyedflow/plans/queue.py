@@ -103,11 +103,24 @@ def top_words_per_hour(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     occ = occurrences(spark, folder)
     counted = occ.groupBy(window_start("ts", 3600).alias("hour_start"), "word").agg(
         F.count(F.lit(1)).alias("cnt"))
+    return top_k(counted, ["hour_start"], k)
+
+
+def top_k(counted: DataFrame, groups: list[str], k: int, buckets: int = 64) -> DataFrame:
+    """Per group, the ``k`` rows of highest ``cnt`` (ties by ``word`` in code-point order) with rank.
+
+    Exact in two steps: each word lies in one hash bucket, so the group's top
+    ``k`` is among the buckets' own top ``k``; no task ever ranks more than one
+    bucket of a group's words, or ``buckets * k`` candidates.
+    """
     # Binary order of UTF-8 bytes is code-point order.
-    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(
-        F.col("cnt").desc(), F.col("word").cast("binary")))
-    ranked = counted.withColumn("rank", rank.cast("int"))
-    return ranked.where(F.col("rank") <= k).select("hour_start", "rank", "word", "cnt")
+    order = [F.col("cnt").desc(), F.col("word").cast("binary")]
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
+    local = F.row_number().over(Window.partitionBy(*groups, bucket).orderBy(*order))
+    candidates = counted.withColumn("_r", local).where(F.col("_r") <= k).drop("_r")
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    ranked = candidates.withColumn("rank", rank.cast("int"))
+    return ranked.where(F.col("rank") <= k).select(*groups, "rank", "word", "cnt")
 
 
 def approx_distinct_words_per_minute(spark: SparkSession, folder: str) -> DataFrame:
