@@ -97,21 +97,24 @@ def running_many(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return joined.drop(*helpers)
 
 
-def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float, chunk: Column,
-             out: str = "session_start") -> DataFrame:
+def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
+             chunk: Column | str, out: str = "session_start") -> DataFrame:
     """Add ``out``: the start of the row's session per ``keys`` ordered by ``ts``.
 
     A session starts at a key's first row and wherever the time since the
     previous row exceeds the gap; a gap of exactly ``gap_seconds`` stays in
     the session.  Sessions may span chunks: each chunk finds its own starts,
     and a small per-chunk table decides whether a chunk's first rows continue
-    a session begun in an earlier chunk.
+    a session begun in an earlier chunk.  ``chunk`` may name a column that
+    ``df`` already holds (and is perhaps already partitioned by).
     """
     keys = list(keys)
     gap_us = int(gap_seconds * 1_000_000)
     micros = F.unix_micros(F.col(ts))
-    base = df.withColumn("_chunk", chunk).withColumn("_us", micros)
-    part = keys + ["_chunk"]
+    chunk_name = chunk if isinstance(chunk, str) else "_chunk"
+    base = df if isinstance(chunk, str) else df.withColumn("_chunk", chunk)
+    base = base.withColumn("_us", micros)
+    part = keys + [chunk_name]
     ordered = Window.partitionBy(*part).orderBy("_us")
     prev = F.lag("_us").over(ordered)
     # A start inside the chunk, or the chunk's first row (resolved below).
@@ -122,7 +125,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float, ch
 
     summary = local.groupBy(*part).agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
                                        F.max("_local_start").alias("_last_start"))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
+    earlier = Window.partitionBy(*keys).orderBy(chunk_name).rowsBetween(
         Window.unboundedPreceding, -1)
     summary = summary.withColumn("_prev_last", F.max("_last").over(earlier))
     summary = summary.withColumn(
@@ -137,5 +140,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float, ch
     joined = join_on(local, summary, part, "inner")
     continues = (F.col("_local_start") == F.col("_first")) & ~F.col("_first_real")
     start_us = F.when(continues, F.col("_carry")).otherwise(F.col("_local_start"))
-    return joined.withColumn(out, F.timestamp_micros(start_us)).drop(
-        "_chunk", "_us", "_start_us", "_local_start", "_first", "_first_real", "_carry")
+    helpers = ["_us", "_start_us", "_local_start", "_first", "_first_real", "_carry"]
+    if not isinstance(chunk, str):
+        helpers.append("_chunk")
+    return joined.withColumn(out, F.timestamp_micros(start_us)).drop(*helpers)

@@ -77,11 +77,14 @@ def word_sessions(occurrences: DataFrame, gap_seconds: float, ts: str = "ts",
                   word: str = "word", chunk_seconds: int = 600) -> DataFrame:
     """Per-word activity sessions: word, session_start, session_end, cnt.
 
-    Occurrences are first folded per (word, time), then sessionized; a
+    Occurrences are clustered by (word, time chunk) once; folding them per
+    (word, time) and finding the sessions then reuse that partitioning.  A
     session ends at its last occurrence plus the gap.
     """
-    per_instant = occurrences.groupBy(word, ts).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = sessions(per_instant, [word], ts, gap_seconds, time_chunk(ts, chunk_seconds))
+    placed = occurrences.withColumn("_wchunk", time_chunk(ts, chunk_seconds)).repartition(
+        word, "_wchunk")
+    per_instant = placed.groupBy(word, "_wchunk", ts).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = sessions(per_instant, [word], ts, gap_seconds, "_wchunk")
     grouped = tagged.groupBy(word, "session_start").agg(F.max(ts).alias("_last"),
                                                         F.sum("_n").alias("cnt"))
     return grouped.select(word, "session_start",
