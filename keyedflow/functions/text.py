@@ -1,4 +1,4 @@
-"""Text renderings of join pairs and co-groups, as the original jobs printed them."""
+"""Fixed text renderings of join pairs and co-groups, one line per pair or group."""
 
 from __future__ import annotations
 

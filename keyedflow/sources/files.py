@@ -57,10 +57,14 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
                         F.col("line").alias("value"))
 
 
-def on_day(path: Column | str, day: str) -> Column:
-    """Whether a path names the day ``yyyyMMdd`` anywhere, in a folder or a file name."""
+def on_day(path: Column | str, day: str | None) -> Column:
+    """Whether a path names the day ``yyyyMMdd`` anywhere, in a folder or a file name.
+
+    With ``day=None`` the day is today's, evaluated when the query runs (on a
+    stream: at every micro-batch, so a long-running monitor follows the date).
+    """
     path = F.col(path) if isinstance(path, str) else path
-    return path.contains(day)
+    return path.contains(today_tag() if day is None else F.lit(day))
 
 
 def today_tag() -> Column:

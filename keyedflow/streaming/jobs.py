@@ -301,9 +301,14 @@ class UpsertTotals:
 # ------------------------------------------------------------- file trees
 
 
-def dated_tree_monitor(spark: SparkSession, root: str, day: str, path_prefix: str = "",
+def dated_tree_monitor(spark: SparkSession, root: str, day: str | None = None, path_prefix: str = "",
                        files_per_batch: int | None = None) -> DataFrame:
-    """Lines of newly seen files below ``root`` whose path below it names ``day``: path, value."""
+    """Lines of newly seen files below ``root`` whose path below it names ``day``: path, value.
+
+    ``day`` is ``yyyyMMdd``; ``None`` means today's date, read again at each
+    micro-batch.  Run it with ``trigger(processingTime="10 seconds")`` to poll
+    the tree every ten seconds; the checkpoint records the files already read.
+    """
     from keyedflow.plans.texts import _plain
     from keyedflow.sources.files import on_day, relative_path
     from keyedflow.streaming.sources import text_stream

@@ -91,3 +91,17 @@ def test_sinks(spark, capfd):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
     assert print_rows(df, one_task=True) is df
     discard(df.select(F.col("n") + 1))
+
+
+def test_today_is_the_default_day(spark):
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    today = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")
+    os.makedirs(os.path.join(root, today))
+    with open(os.path.join(root, today, "a.txt"), "w") as fh:
+        fh.write("x\n")
+    with open(os.path.join(root, "old.txt"), "w") as fh:
+        fh.write("y\n")
+    from keyedflow.sources.files import on_day
+    got = [r.value for r in read_lines(spark, root).where(on_day("path", None)).collect()]
+    assert got == ["x"]
