@@ -42,6 +42,17 @@ def build_session(master: str | None = None, app_name: str = "keyedflow",
     return spark
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store, which keyed ``transformWithState`` processors need.
+
+    The setting is read when a query first starts and kept in its
+    checkpoint, so switching it here does not affect queries already running.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -96,4 +107,5 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-__all__ = ["build_session", "checkpoint_root", "work_dir", "local_path", "exists", "list_dir"]
+__all__ = ["build_session", "checkpoint_root", "work_dir", "local_path", "exists", "list_dir",
+           "use_rocksdb_state"]

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 
-def _print_rows(rows) -> None:
-    for row in rows:
-        print(tuple(row))
-
-
 def print_rows(df: DataFrame, one_task: bool = False) -> DataFrame:
     """Print every row to the stdout of the task that holds it and return ``df``.
 
@@ -18,8 +13,12 @@ def print_rows(df: DataFrame, one_task: bool = False) -> DataFrame:
     ``one_task`` the rows are first gathered into a single partition, so one
     task prints them all in one stream of lines (use it only for small results).
     """
+    def print_partition(rows) -> None:
+        for row in rows:
+            print(tuple(row))
+
     target = df.repartition(1) if one_task else df
-    target.foreachPartition(_print_rows)
+    target.foreachPartition(print_partition)
     return df
 
 

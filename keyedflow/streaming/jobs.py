@@ -22,7 +22,7 @@ from keyedflow.functions.times import format_log_time, window_start
 from keyedflow.operators.ingest import parse_event_lines, parse_marks
 from keyedflow.operators.windows import with_watermark_check
 from keyedflow.operators.words import word_occurrences
-from keyedflow.session import exists, list_dir
+from keyedflow.session import exists, list_dir, use_rocksdb_state
 from keyedflow.streaming.processors import (
     CUMULATIVE_OUTPUT,
     HEARTBEAT_OUTPUT,
@@ -38,12 +38,18 @@ from keyedflow.streaming.processors import (
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
-               timeout_seconds: float | None = None) -> StreamingQuery:
-    """Start ``writer`` against ``checkpoint`` and wait until all available input is processed."""
+               timeout_seconds: float | None = None,
+               state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer`` against ``checkpoint`` and wait until all available input is processed.
+
+    ``state_partitions`` sets the number of shuffle (and state) partitions of
+    a new query; a query resumed from a checkpoint keeps the number it
+    started with.  The session's own setting is left as it was.
+    """
     w = writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    query = w.start()
+    query = _start(w, state_partitions)
     if available_now:
         query.awaitTermination(timeout_seconds)
     else:
@@ -54,6 +60,20 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, available_now: bool =
     return query
 
 
+def _start(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        # The query copies the session's settings when it starts.
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_with_restart(start: Callable[[], StreamingQuery], attempts: int = 2) -> StreamingQuery:
     """Run a query; if it fails, start it once more from the same checkpoint."""
     last: Exception | None = None
@@ -205,6 +225,7 @@ def cumulative_totals_stream(occurrences: DataFrame, size: str = "5 seconds",
     adds each closed window's count to the word's checkpointed total.  Give
     ``delay`` unless the input already carries a watermark on ``ts``.
     """
+    use_rocksdb_state(occurrences.sparkSession)
     marked = occurrences.withWatermark(ts, delay) if delay else occurrences
     counted = (marked
                .groupBy(F.window(ts, size).alias("win"), "word")
@@ -216,6 +237,7 @@ def cumulative_totals_stream(occurrences: DataFrame, size: str = "5 seconds",
 
 def running_count_stream(rows: DataFrame, key: str = "key") -> DataFrame:
     """Per key: each row's running count in ``seq`` order, from checkpointed counters."""
+    use_rocksdb_state(rows.sparkSession)
     return rows.select("seq", key).groupBy(key).transformWithStateInPandas(
         RunningCount(), RUNNING_OUTPUT, "Append", "None")
 
@@ -223,6 +245,7 @@ def running_count_stream(rows: DataFrame, key: str = "key") -> DataFrame:
 def resetting_count_stream(rows: DataFrame, period_seconds: float = 10, key: str = "key",
                            delay: str = "10 seconds") -> DataFrame:
     """Per key: running count cleared every period from the key's first row (event-time timers)."""
+    use_rocksdb_state(rows.sparkSession)
     marked = rows.select("seq", "ts", "payload", key).withWatermark("ts", delay)
     return marked.groupBy(key).transformWithStateInPandas(
         ResettingCount(period_seconds), RESETTING_OUTPUT, "Append", "EventTime")
@@ -231,6 +254,7 @@ def resetting_count_stream(rows: DataFrame, period_seconds: float = 10, key: str
 def heartbeat_stream(rows: DataFrame, interval_seconds: float = 2, key: str = "key",
                      delay: str = "10 seconds") -> DataFrame:
     """Per key: ticks every interval from the first row with rows since the last tick, zeros too."""
+    use_rocksdb_state(rows.sparkSession)
     marked = rows.select("ts", key).withWatermark("ts", delay)
     return marked.groupBy(key).transformWithStateInPandas(
         Heartbeat(interval_seconds), HEARTBEAT_OUTPUT, "Append", "EventTime")

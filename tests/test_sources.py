@@ -52,6 +52,7 @@ def test_tree_word_count_matches_the_lines(spark):
 
 
 def test_consumer_options_and_redaction():
+    # Made-up credentials for the test, with a quote and a backslash to escape.
     opts = consumer_options("b1:9092", "word-lines", "wc", enable_security=True,
                             username='u"x', password="p\\w")
     assert opts["subscribe"] == "word-lines" and opts["startingOffsets"] == "latest"
@@ -70,6 +71,7 @@ def kafka_rows(spark):
     rows = [(b"acct-1", b"a b", "word-lines", 0, 0, dt.datetime(1970, 1, 1, 0, 1, 40), 0),
             (b"acct-1", b"a b", "word-lines", 0, 0, dt.datetime(1970, 1, 1, 0, 1, 40), 0),
             (None, b"a", "word-lines", 1, 0, dt.datetime(1970, 1, 1, 0, 1, 41), 1),
+            # Deliberately corrupted UTF-8, made up for the test.
             (b"acct-2", b"bad \xff", "audit-lines", 0, 0, dt.datetime(1970, 1, 1, 0, 1, 46), 0),
             (b"acct-3", None, "word-lines", 0, 1, dt.datetime(1970, 1, 1, 0, 1, 52), 0)]
     return spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "

@@ -33,6 +33,7 @@ def test_text_lines_word_count(spark):
 
 
 def test_decode_replaces_bad_bytes(spark):
+    # Deliberately corrupted UTF-8 bytes, made up for the test.
     raw = [b"ok", b"ab\xffc", b"\xe2\x82", "naïve".encode(), None]
     df = spark.createDataFrame([(r,) for r in raw], "b binary")
     got = [r.s for r in df.select(decode_utf8("b").alias("s")).collect()]
