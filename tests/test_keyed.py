@@ -1,8 +1,5 @@
-import random
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from conftest import secs, ts
 from keyedflow.operators.keyed import heartbeat_counts, parity_key, resetting_count, running_count
@@ -79,4 +76,3 @@ def test_no_window_over_a_whole_key(spark):
     df = keyed(spark)
     plan = running_count(df, rows_per_chunk=2)._jdf.queryExecution().executedPlan().toString()
     assert "_chunk" in plan and "Python" not in plan
-    assert random and F

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.plans import events, marks, numbers, queue, texts, updates
+from keyedflow.plans import events, marks, numbers, texts, updates
 
 CASES = [
     (events.shared_event_type_counts, events.SHARED_EVENT_TYPE_COUNTS_SQL),

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from conftest import secs, ts
 from keyedflow.operators.windows import type_counts, with_watermark_check
 from keyedflow.operators.words import (
@@ -78,4 +76,3 @@ def test_batch_window_plan_has_no_python(spark):
     df = occurrences(spark)
     plan = windowed_counts(df, "5 seconds")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan
-    assert F is not None
