@@ -66,11 +66,12 @@ def event_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def event_time_type_counts(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Counts per type in 2 s event-time windows, every well-formed line counted however late.
 
-    With ``quarantine_dir`` the malformed lines are written there as well.
+    The malformed lines are written to ``quarantine_dir`` (by default a new
+    folder under the work folder) with the reason each failed.
     """
     good, bad = split_event_lines(read_table(spark, folder, "event_lines"))
-    if quarantine_dir:
-        bad.write.mode("errorifexists").parquet(quarantine_dir)
+    target = quarantine_dir or work_dir(spark, "event_time_type_counts", "quarantine", fresh=True)
+    bad.write.mode("errorifexists").parquet(target)
     return type_counts(good, WINDOW_SECONDS)
 
 

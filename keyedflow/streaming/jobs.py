@@ -115,6 +115,13 @@ def read_latest_counts(spark: SparkSession, out: str, key: str = "word",
     return changes.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
+def write_final_counts(spark: SparkSession, out: str, target: str, key: str = "word",
+                       value: str = "cnt") -> DataFrame:
+    """Once a bounded stream has ended, write its final counts as a table and return it."""
+    read_latest_counts(spark, out, key, value).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # ---------------------------------------------------- exact event-time windows
 
 
@@ -147,6 +154,9 @@ class ExactWindowCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            # Nothing arrived: the previous state and outputs stand as they are.
+            return
         batch = batch.persist()
         seen_us, open_counts = self._previous(spark, batch_id)
         checked = with_watermark_check(batch, self.delay, self.size, seen_before_us=seen_us)
@@ -300,6 +310,8 @@ class UpsertTotals:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         changes = batch.where(F.col(self.key).isNotNull() & F.col(self.weight).isNotNull()) \
             .groupBy(self.key).agg(F.sum(self.weight).cast("bigint").alias("_d"),
                                    F.max(self.order).alias("_s"))
