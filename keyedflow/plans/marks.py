@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import cogroup_line, join_pair_line
 from keyedflow.functions.times import epoch_millis
-from keyedflow.operators.ingest import malformed_marks, well_formed_marks
+from keyedflow.operators.ingest import malformed_marks, parse_marks, well_formed_marks
 from keyedflow.operators.joins import pair_counts, window_cogroup, window_join
 from keyedflow.operators.scan import sessions, time_chunk
 from keyedflow.operators.windows import with_watermark_check
@@ -124,3 +124,38 @@ SELECT coalesce(lw.key, rw.key) AS key,
 FROM lw FULL JOIN rw ON lw.key = rw.key AND lw.w = rw.w
 GROUP BY 1, 2
 """
+
+
+def late_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log: marks the 2 s windowed join keeps, marks it drops as late, and the dropped share.
+
+    The figure to watch when choosing the join's disorder bound: a high
+    share means the bound is too tight for how the log arrives.
+    """
+    left, right = marks(spark, folder)
+    checked = with_watermark_check(left.unionByName(right), DISORDER_SECONDS, WINDOW_SECONDS,
+                                   keys=["side"])
+    summary = checked.groupBy("side").agg(
+        F.count(F.when(~F.col("late"), 1)).alias("kept"),
+        F.count(F.when(F.col("late"), 1)).alias("dropped"))
+    return summary.withColumn(
+        "dropped_share", F.col("dropped").cast("double") / (F.col("kept") + F.col("dropped")))
+
+
+def mark_lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per log: marks, approximate p50/p90/p99 of arrival lag behind the stated time, exact maximum.
+
+    Arrival lag is ``arrival_ts - ts`` in seconds; a mark stated in the
+    future has a negative lag.
+    """
+    rows = []
+    for side in ("left", "right"):
+        parsed = parse_marks(read_table(spark, folder, f"{side}_marks"), side).where("ok")
+        rows.append(parsed.select("side", ((F.unix_micros("arrival_ts") - F.unix_micros("ts"))
+                                           / F.lit(1_000_000.0)).alias("lag")))
+    lags = rows[0].unionByName(rows[1])
+    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
+    out = lags.groupBy("side").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"),
+                                   F.max("lag").alias("max_lag"))
+    return out.select("side", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                      F.col("_q")[2].alias("p99"), "max_lag")

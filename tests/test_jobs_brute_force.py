@@ -285,3 +285,24 @@ def test_mark_jobs(spark, folder):
         stamps = {s: us for s, _, us in sides[side]}
         expect |= {(side, s, keys[s], stamps[s], wm) for s, (late, wm) in flags.items() if late}
     assert set(collect(marks.late_mark_drop(spark, folder))) == expect
+
+
+def test_mark_summaries(spark, folder):
+    expect_late, expect_lag = {}, {}
+    for side in ("left", "right"):
+        df = pd.read_parquet(os.path.join(folder, f"{side}_marks.parquet"))
+        parsed = [(s, B.parse_mark(v), B.micros(a)) for s, v, a in zip(df["seq"], df["value"], df["arrival_ts"])]
+        good = [(s, m[1], a) for s, m, a in parsed if m]
+        flags = B.late_flags([(s, us) for s, us, _ in good])
+        dropped = sum(1 for late, _ in flags.values() if late)
+        expect_late[side] = (len(good) - dropped, dropped)
+        expect_lag[side] = [(a - us) / B.US for _, us, a in good]
+    got = {side: (k, d, share) for side, k, d, share in collect(marks.late_mark_summary(spark, folder))}
+    assert {side: (k, d) for side, (k, d, _) in got.items()} == expect_late
+    for side, (k, d, share) in got.items():
+        assert share == pytest.approx(d / (k + d))
+    for side, n, p50, p90, p99, mx in collect(marks.mark_lateness_quantiles(spark, folder)):
+        values = expect_lag[side]
+        assert n == len(values) and mx == pytest.approx(max(values))
+        for q, v in ((0.5, p50), (0.9, p90), (0.99, p99)):
+            assert B.exact_quantile(values, q - 0.01) - 1e-6 <= v <= B.exact_quantile(values, min(q + 0.01, 1)) + 1e-6
