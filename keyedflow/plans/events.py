@@ -102,15 +102,16 @@ def late_event_summary(spark: SparkSession, folder: str) -> DataFrame:
         "dropped_share", F.col("dropped").cast("double") / (F.col("counted") + F.col("dropped")))
 
 
-def event_lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def event_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per type: rows, approximate p50/p90/p99 of arrival lag in seconds, and the exact maximum."""
+    from keyedflow.operators.sketches import quantile_summary
+
     lag = (F.unix_micros("arrival_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     rows = _events(spark, folder).withColumn("lag", lag)
-    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
-    out = rows.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"),
-                                         F.max("lag").alias("max_lag"))
-    return out.select("event_type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                      F.col("_q")[2].alias("p99"), "max_lag")
+    out = quantile_summary(rows, ["event_type"], "lag", [0.5, 0.9, 0.99])
+    return out.select("event_type", "n", F.col("quantiles")[0].alias("p50"),
+                      F.col("quantiles")[1].alias("p90"), F.col("quantiles")[2].alias("p99"),
+                      F.col("max_value").alias("max_lag"))
 
 
 def click_exposure_ratio_per_minute(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from keyedflow.functions.times import epoch_millis
 from keyedflow.operators.ingest import malformed_marks, parse_marks, well_formed_marks
 from keyedflow.operators.joins import pair_counts, window_cogroup, window_join
 from keyedflow.operators.scan import sessions, time_chunk
+from keyedflow.operators.sketches import quantile_summary
 from keyedflow.operators.windows import with_watermark_check
 from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table
@@ -142,7 +143,7 @@ def late_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
         "dropped_share", F.col("dropped").cast("double") / (F.col("kept") + F.col("dropped")))
 
 
-def mark_lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def mark_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per log: marks, approximate p50/p90/p99 of arrival lag behind the stated time, exact maximum.
 
     Arrival lag is ``arrival_ts - ts`` in seconds; a mark stated in the
@@ -154,8 +155,7 @@ def mark_lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
         rows.append(parsed.select("side", ((F.unix_micros("arrival_ts") - F.unix_micros("ts"))
                                            / F.lit(1_000_000.0)).alias("lag")))
     lags = rows[0].unionByName(rows[1])
-    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
-    out = lags.groupBy("side").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"),
-                                   F.max("lag").alias("max_lag"))
-    return out.select("side", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                      F.col("_q")[2].alias("p99"), "max_lag")
+    out = quantile_summary(lags, ["side"], "lag", [0.5, 0.9, 0.99])
+    return out.select("side", "n", F.col("quantiles")[0].alias("p50"),
+                      F.col("quantiles")[1].alias("p90"), F.col("quantiles")[2].alias("p99"),
+                      F.col("max_value").alias("max_lag"))

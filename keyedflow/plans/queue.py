@@ -9,7 +9,7 @@ from keyedflow.functions.times import window_start
 from keyedflow.functions.tokens import tokens
 from keyedflow.operators.changelog import window_totals
 from keyedflow.operators.scan import running, seq_chunk, sessions, time_chunk
-from keyedflow.operators.sketches import approx_distinct, approx_quantile, heavy_hitters
+from keyedflow.operators.sketches import approx_distinct, heavy_hitters, quantile_summary
 from keyedflow.operators.words import (
     interval_counts,
     window_start_millis,
@@ -166,6 +166,6 @@ def approx_lag_quantiles_per_partition(spark: SparkSession, folder: str,
     lag_us = F.greatest(F.coalesce(F.col("_max_before") - F.unix_micros("timestamp"), F.lit(0)),
                         F.lit(0))
     lagged = seen.withColumn("lag", lag_us / F.lit(1_000_000.0))
-    return lagged.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"), approx_quantile("lag", 0.99).alias("p99_lag"),
-        F.max("lag").alias("max_lag"))
+    out = quantile_summary(lagged, ["topic", "partition"], "lag", [0.99])
+    return out.select("topic", "partition", F.col("n").alias("records"),
+                      F.col("quantiles")[0].alias("p99_lag"), F.col("max_value").alias("max_lag"))
