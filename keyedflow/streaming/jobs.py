@@ -98,6 +98,19 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 # ------------------------------------------------------- continuous counts
 
 
+def topic_line_stream(records: DataFrame, topic: str = "word-lines",
+                      delay: str = "2 hours") -> DataFrame:
+    """Decoded lines of one topic from a stream of queue records, each record once.
+
+    Record ids are kept in state only while the watermark (``delay`` behind
+    the largest record time) has not passed them, so de-duplication state
+    stays bounded; later stateful steps share the same watermark.
+    """
+    from keyedflow.sources.queue import topic_lines
+
+    return topic_lines(records.withWatermark("timestamp", delay), topic, within_watermark=True)
+
+
 def continuous_word_counts(lines: DataFrame, out: str, text: str = "value") -> DataStreamWriter:
     """Word counts kept up to date: each micro-batch writes the counts of the words it touched."""
     counts = word_occurrences(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
