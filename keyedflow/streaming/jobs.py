@@ -22,7 +22,7 @@ from keyedflow.functions.times import format_log_time, window_start
 from keyedflow.operators.ingest import parse_event_lines, parse_marks
 from keyedflow.operators.windows import with_watermark_check
 from keyedflow.operators.words import word_occurrences
-from keyedflow.session import exists, list_dir, use_rocksdb_state
+from keyedflow.session import use_rocksdb_state
 from keyedflow.streaming.processors import (
     CUMULATIVE_OUTPUT,
     HEARTBEAT_OUTPUT,
@@ -95,6 +95,65 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
 
+class Slots:
+    """Two folders that take turns holding a ``foreachBatch`` handler's state.
+
+    Batch ``b`` reads the slot stamped with the newest batch before ``b`` and
+    rewrites the other one, then stamps it with ``b``.  A replay of ``b`` after
+    a failure therefore reads exactly what the first attempt read, and the
+    state never takes more than two copies of storage.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def _fs(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _stamp(self, spark: SparkSession, slot: int) -> int | None:
+        fs, path = self._fs(spark, f"{self.root}/slot-{slot}.batch")
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        value = int(text.strip())
+        return value if value >= 0 else None
+
+    def _write_stamp(self, spark: SparkSession, slot: int, batch_id: int) -> None:
+        fs, path = self._fs(spark, f"{self.root}/slot-{slot}.batch")
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(str(batch_id).encode()))
+        finally:
+            out.close()
+
+    def latest_before(self, spark: SparkSession, batch_id: int) -> tuple[int, str] | None:
+        """(batch, folder) of the newest state written by a batch before ``batch_id``."""
+        held = [(self._stamp(spark, slot), slot) for slot in (0, 1)]
+        held = [(b, slot) for b, slot in held if b is not None and b < batch_id]
+        if not held:
+            return None
+        b, slot = max(held)
+        return b, f"{self.root}/slot-{slot}"
+
+    def latest(self, spark: SparkSession) -> str | None:
+        found = self.latest_before(spark, 1 << 62)
+        return None if found is None else found[1]
+
+    def write(self, spark: SparkSession, batch_id: int, df: DataFrame) -> None:
+        """Write ``df`` as the state after ``batch_id`` into the slot not read by it."""
+        found = self.latest_before(spark, batch_id)
+        slot = 0 if found is None or found[1].endswith("slot-1") else 1
+        self._write_stamp(spark, slot, -1)
+        df.write.mode("overwrite").parquet(f"{self.root}/slot-{slot}")
+        self._write_stamp(spark, slot, batch_id)
+
+
 # ------------------------------------------------------- continuous counts
 
 
@@ -151,17 +210,14 @@ class ExactWindowCounts:
 
     def __init__(self, out: str, state: str, size_seconds: int = 2, delay_seconds: float = 1,
                  key: str = "event_type"):
-        self.out, self.state = out, state
+        self.out, self.state = out, Slots(state)
         self.size, self.delay, self.key = size_seconds, delay_seconds, key
 
     def _previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, DataFrame | None]:
-        done = [int(n.split("=", 1)[1]) for n in list_dir(spark, self.state)
-                if n.startswith("batch_id=") and exists(spark, f"{self.state}/{n}/_SUCCESS")]
-        earlier = [b for b in done if b < batch_id]
-        if not earlier:
+        found = self.state.latest_before(spark, batch_id)
+        if found is None:
             return None, None
-        folder = batch_folder(self.state, max(earlier))
-        saved = spark.read.parquet(folder)
+        saved = spark.read.parquet(found[1])
         high = saved.where(F.col("_kind") == "max").select("_us").first()
         return (None if high is None else high[0]), saved.where(F.col("_kind") == "open")
 
@@ -199,18 +255,15 @@ class ExactWindowCounts:
             F.lit("max").alias("_kind"), F.lit(high).cast("bigint").alias("_us"),
             F.lit(None).cast("timestamp").alias("_start"),
             F.lit(None).cast("string").alias(self.key), F.lit(None).cast("bigint").alias("cnt"))
-        still_open.unionByName(high_row).write.mode("overwrite").parquet(
-            batch_folder(self.state, batch_id))
+        self.state.write(spark, batch_id, still_open.unionByName(high_row))
         flagged.unpersist()
         batch.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: every window still open is closed and written."""
-        done = [int(n.split("=", 1)[1]) for n in list_dir(spark, self.state)
-                if n.startswith("batch_id=")]
-        if not done:
+        _, open_counts = self._previous(spark, 1 << 62)
+        if open_counts is None:
             return
-        _, open_counts = self._previous(spark, max(done) + 1)
         final = open_counts.select(format_log_time("_start").alias("window_start"), self.key,
                                    F.col("cnt").cast("bigint").alias("cnt"))
         final.write.mode("overwrite").parquet(f"{self.out}/batch_id=end")
@@ -309,17 +362,14 @@ def window_sums_stream(rows: DataFrame, size: str = "1 second", delay: str | Non
 class UpsertTotals:
     """``foreachBatch`` handler keeping a table of per-key totals, merged batch by batch.
 
-    Version ``n`` of the table is version ``n - 1`` merged with batch ``n``;
-    a replayed batch rebuilds the same version from the same parent, so a
-    retry never counts an increment twice.
+    The table after batch ``n`` is the table after the previous batch merged
+    with batch ``n``'s changes.  The two newest tables take turns in two slots
+    (``Slots``): a replayed batch rebuilds its table from the same parent, so
+    a retry never counts an increment twice.
     """
 
     def __init__(self, table: str, key: str = "word", weight: str = "w", order: str = "seq"):
-        self.table, self.key, self.weight, self.order = table, key, weight, order
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in list_dir(spark, self.table)
-                      if n.startswith("v=") and exists(spark, f"{self.table}/{n}/_SUCCESS"))
+        self.table, self.key, self.weight, self.order = Slots(table), key, weight, order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -328,9 +378,9 @@ class UpsertTotals:
         changes = batch.where(F.col(self.key).isNotNull() & F.col(self.weight).isNotNull()) \
             .groupBy(self.key).agg(F.sum(self.weight).cast("bigint").alias("_d"),
                                    F.max(self.order).alias("_s"))
-        parents = [v for v in self._versions(spark) if v < batch_id]
-        if parents:
-            current = spark.read.parquet(f"{self.table}/v={max(parents)}")
+        parent = self.table.latest_before(spark, batch_id)
+        if parent is not None:
+            current = spark.read.parquet(parent[1])
             merged = current.join(changes, self.key, "full").select(
                 self.key,
                 (F.coalesce("cnt", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("cnt"),
@@ -338,13 +388,14 @@ class UpsertTotals:
         else:
             merged = changes.select(self.key, F.col("_d").alias("cnt"),
                                     F.col("_s").alias("updated_seq"))
-        merged.write.mode("overwrite").parquet(f"{self.table}/v={batch_id}")
+        self.table.write(spark, batch_id, merged)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = self._versions(spark)
-        if not versions:
-            raise ValueError(f"no committed version in {self.table}")
-        return spark.read.parquet(f"{self.table}/v={versions[-1]}")
+        """The table after the newest committed micro-batch."""
+        folder = self.table.latest(spark)
+        if folder is None:
+            raise ValueError(f"no committed table in {self.table.root}")
+        return spark.read.parquet(folder)
 
 
 # ------------------------------------------------------------- file trees
