@@ -285,6 +285,25 @@ def event_time_counts_stream(lines: DataFrame, out: str, state: str, size_second
     return parsed.writeStream.foreachBatch(handler), handler
 
 
+def event_time_counts_native(lines: DataFrame, size: str = "2 seconds",
+                             delay: str = "1 second") -> DataFrame:
+    """Per-type window counts with Spark's own watermark, in append mode.
+
+    Cheaper than ``event_time_counts_stream``: all state lives in the state
+    store and nothing runs on the driver per micro-batch.  Spark's watermark
+    moves once per micro-batch, so it drops a subset of the rows the per-row
+    rule drops.  One watermark, on the event time, bounds both the
+    de-duplication state (copies of a line share its time) and the windows;
+    a second watermark would hold the windows back, since Spark follows the
+    slowest one.  Output: window_start text, event_type, cnt.
+    """
+    parsed = parse_event_lines(lines).where(F.col("reason").isNull()).select("seq", "event_type", "ts")
+    distinct = parsed.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
+    counted = (distinct.groupBy(F.window("ts", size).alias("win"), "event_type")
+               .agg(F.count(F.lit(1)).alias("cnt")))
+    return counted.select(format_log_time("win.start").alias("window_start"), "event_type", "cnt")
+
+
 def read_batches(spark: SparkSession, out: str) -> DataFrame:
     """Union of every micro-batch folder an append-once job wrote (without the batch column)."""
     return spark.read.parquet(out).drop("batch_id")

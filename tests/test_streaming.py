@@ -152,3 +152,29 @@ def test_continuous_counts_keep_the_latest_value(spark):
     jobs.run_to_end(jobs.continuous_word_counts(lines, feed.path("out")), feed.path("ckpt"))
     got = dict(tuple(r) for r in jobs.read_latest_counts(spark, feed.path("out")).collect())
     assert got == {"a": 3, "b": 1, "": 1}
+
+
+def test_native_watermark_drops_no_more_than_the_exact_rule(spark):
+    def line(seq, kind, t):
+        stamp = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=t)).strftime("%Y-%m-%d %H:%M:%S")
+        return (seq, ts(105), "c1", f"{kind}|{stamp}")
+
+    feed = Feed()
+    for lo, hi in ((0, 3), (3, 8)):
+        feed.add(pd.DataFrame([line(*BURST[i]) for i in range(lo, hi)],
+                              columns=["seq", "arrival_ts", "collector", "value"])
+                 .astype({"arrival_ts": "datetime64[us]"}))
+    # A far-later line closes every window at the end of input.
+    feed.add(pd.DataFrame([line(8, "click", 1000)], columns=["seq", "arrival_ts", "collector", "value"])
+             .astype({"arrival_ts": "datetime64[us]"}))
+    stream = parquet_stream(spark, feed.source, LINES, files_per_batch=1)
+    counts = jobs.event_time_counts_native(stream)
+    jobs.run_to_end(counts.writeStream.format("parquet").option("path", feed.path("out"))
+                    .outputMode("append"), feed.path("ckpt"))
+    got = {(w, e): c for w, e, c in (tuple(r) for r in spark.read.parquet(feed.path("out")).collect())}
+    exact = {("1970-01-01 00:01:40", "exposure"): 2, ("1970-01-01 00:01:42", "click"): 2,
+             ("1970-01-01 00:01:42", "exposure"): 1, ("1970-01-01 00:01:44", "click"): 1,
+             ("1970-01-01 00:01:44", "exposure"): 1}
+    for key, cnt in exact.items():
+        assert got.get(key, 0) >= cnt
+    assert sum(got.values()) <= len(BURST)
