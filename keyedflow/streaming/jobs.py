@@ -27,10 +27,12 @@ from keyedflow.streaming.processors import (
     CUMULATIVE_OUTPUT,
     HEARTBEAT_OUTPUT,
     RESETTING_OUTPUT,
+    RETRACT_OUTPUT,
     RUNNING_OUTPUT,
     CumulativeTotals,
     Heartbeat,
     ResettingCount,
+    RetractChangelog,
     RunningCount,
 )
 
@@ -337,6 +339,26 @@ def running_count_stream(rows: DataFrame, key: str = "key") -> DataFrame:
         RunningCount(), RUNNING_OUTPUT, "Append", "None")
 
 
+def retract_changelog_stream(updates: DataFrame, key: str = "word", weight: str = "w") -> DataFrame:
+    """The retraction changelog of the continuous per-word sum: seq, is_add, word, cnt."""
+    use_rocksdb_state(updates.sparkSession)
+    valid = updates.where(F.col(key).isNotNull() & F.col(weight).isNotNull())
+    return valid.select("seq", F.col(key).alias("word"), F.col(weight).alias("w")).groupBy(
+        "word").transformWithStateInPandas(RetractChangelog(), RETRACT_OUTPUT, "Append", "None")
+
+
+def sql_sum_stream(updates: DataFrame, view: str = "word_updates_stream") -> DataFrame:
+    """The continuous grouped sum written in SQL over a stream registered as a view.
+
+    Run it in ``update`` output mode: each micro-batch emits the new total of
+    every word it changed.
+    """
+    from keyedflow.plans.updates import WORD_SUM_QUERY
+
+    updates.createOrReplaceTempView(view)
+    return updates.sparkSession.sql(WORD_SUM_QUERY.format(view=view))
+
+
 def resetting_count_stream(rows: DataFrame, period_seconds: float = 10, key: str = "key",
                            delay: str = "10 seconds") -> DataFrame:
     """Per key: running count cleared every period from the key's first row (event-time timers)."""

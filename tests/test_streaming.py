@@ -178,3 +178,30 @@ def test_native_watermark_drops_no_more_than_the_exact_rule(spark):
     for key, cnt in exact.items():
         assert got.get(key, 0) >= cnt
     assert sum(got.values()) <= len(BURST)
+
+
+UPDATES = T.StructType([T.StructField("seq", T.LongType()), T.StructField("word", T.StringType()),
+                        T.StructField("w", T.LongType()), T.StructField("ts", T.TimestampType())])
+
+
+def test_changelog_and_sql_sum_on_a_stream(spark):
+    feed = Feed()
+    feed.add(pd.DataFrame({"seq": [0, 1], "word": ["a", "b"], "w": [1, 1],
+                           "ts": pd.to_datetime([ts(1), ts(2)]).astype("datetime64[us]")}))
+    feed.add(pd.DataFrame({"seq": [2, 3, 4], "word": ["a", None, "a"],
+                           "w": pd.array([1, 4, None], dtype="Int64"),
+                           "ts": pd.to_datetime([ts(3), ts(4), ts(5)]).astype("datetime64[us]")}))
+    stream = parquet_stream(spark, feed.source, UPDATES, files_per_batch=1)
+    log = jobs.retract_changelog_stream(stream)
+    jobs.run_to_end(log.writeStream.format("parquet").option("path", feed.path("log")), feed.path("c1"))
+    got = sorted(tuple(r) for r in spark.read.parquet(feed.path("log")).collect())
+    assert got == [(0, True, "a", 1), (1, True, "b", 1), (2, False, "a", 1), (2, True, "a", 2)]
+
+    sums = jobs.sql_sum_stream(parquet_stream(spark, feed.source, UPDATES, files_per_batch=1))
+
+    def sink(batch, batch_id):
+        jobs.write_batch(batch, feed.path("sums"), batch_id)
+
+    jobs.run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), feed.path("c2"))
+    final = dict(tuple(r) for r in jobs.read_latest_counts(spark, feed.path("sums")).collect())
+    assert final == {"a": 2, "b": 1}
