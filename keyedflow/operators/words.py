@@ -22,6 +22,11 @@ def word_occurrences(lines: DataFrame, text: str = "value", keep: Sequence[str]
     return lines.select(*keep, F.explode(tokens(text)).alias("word"))
 
 
+def with_unit_weight(occurrences: DataFrame, word: str = "word", weight: str = "w") -> DataFrame:
+    """Pair each word with a weight of 1, the input shape of the weighted sums."""
+    return occurrences.select(word, F.lit(1).cast("bigint").alias(weight))
+
+
 def positioned_tokens(lines: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """One row per token with its 1-based position: ``keep`` columns, ``pos``, ``token``."""
     exploded = lines.select(*keep, F.posexplode(tokens(text)).alias("p", "token"))

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from keyedflow.functions.tokens import decode_utf8, tokens
-from keyedflow.operators.words import word_counts, word_occurrences
+from keyedflow.operators.words import weighted_sums, with_unit_weight, word_counts, word_occurrences
 
 
 def split_like_jvm(text):
@@ -45,3 +45,10 @@ def test_tokens_stay_in_generated_code(spark):
     plan = df.select(F.explode(tokens("value"))).groupBy().count()._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_unit_weights_sum_to_counts(spark):
+    df = spark.createDataFrame([("a b a",), ("b",)], "value string")
+    occ = word_occurrences(df)
+    summed = {r.word: r.cnt for r in weighted_sums(with_unit_weight(occ)).collect()}
+    assert summed == {r.word: r.cnt for r in word_counts(occ).collect()} == {"a": 2, "b": 2}
