@@ -403,40 +403,60 @@ def window_sums_stream(rows: DataFrame, size: str = "1 second", delay: str | Non
 class UpsertTotals:
     """``foreachBatch`` handler keeping a table of per-key totals, merged batch by batch.
 
-    The table after batch ``n`` is the table after the previous batch merged
-    with batch ``n``'s changes.  The two newest tables take turns in two slots
-    (``Slots``): a replayed batch rebuilds its table from the same parent, so
-    a retry never counts an increment twice.
+    Keys are spread over ``buckets`` by hash, and every bucket has two slots
+    in a table partitioned by (bucket, slot).  A micro-batch rewrites, for
+    each bucket it touches, the slot that is not live (dynamic partition
+    overwrite, so other buckets are not read or written), then commits a
+    small table naming the live slot of every bucket (``Slots``).  A replay
+    of the batch reads the same live slots and rewrites the same spare ones,
+    so a retry never counts an increment twice, and a failure while files
+    are being replaced can only touch slots nobody reads.
     """
 
-    def __init__(self, table: str, key: str = "word", weight: str = "w", order: str = "seq"):
-        self.table, self.key, self.weight, self.order = Slots(table), key, weight, order
+    def __init__(self, table: str, key: str = "word", weight: str = "w", order: str = "seq",
+                 buckets: int = 64):
+        self.table, self.key, self.weight, self.order = table, key, weight, order
+        self.data, self.live, self.buckets = f"{table}/data", Slots(f"{table}/live"), buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
         changes = batch.where(F.col(self.key).isNotNull() & F.col(self.weight).isNotNull()) \
             .groupBy(self.key).agg(F.sum(self.weight).cast("bigint").alias("_d"),
-                                   F.max(self.order).alias("_s"))
-        parent = self.table.latest_before(spark, batch_id)
-        if parent is not None:
-            current = spark.read.parquet(parent[1])
-            merged = current.join(changes, self.key, "full").select(
-                self.key,
-                (F.coalesce("cnt", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("cnt"),
-                F.coalesce("_s", "updated_seq").alias("updated_seq"))
+                                   F.max(self.order).alias("_s")) \
+            .withColumn("bucket", bucket.cast("int"))
+        touched = changes.select("bucket").distinct()
+        found = self.live.latest_before(spark, batch_id)
+        if found is None:
+            live = spark.createDataFrame([], "bucket int, slot int")
+            current = spark.createDataFrame([], f"{self.key} string, cnt long, updated_seq long, bucket int")
         else:
-            merged = changes.select(self.key, F.col("_d").alias("cnt"),
-                                    F.col("_s").alias("updated_seq"))
-        self.table.write(spark, batch_id, merged)
+            live = spark.read.parquet(found[1])
+            stored = spark.read.parquet(self.data).join(live, ["bucket", "slot"], "left_semi")
+            current = stored.join(touched, "bucket", "left_semi").drop("slot")
+        spare = touched.join(live, "bucket", "left").select(
+            "bucket", (F.lit(1) - F.coalesce("slot", F.lit(1))).cast("int").alias("slot"))
+        merged = current.join(changes, [self.key, "bucket"], "full").select(
+            self.key, "bucket",
+            (F.coalesce("cnt", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("cnt"),
+            F.coalesce("_s", "updated_seq").alias("updated_seq"))
+        rows = merged.join(spare, "bucket", "inner").persist()
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "slot").parquet(self.data))
+        kept = live.join(touched, "bucket", "left_anti")
+        self.live.write(spark, batch_id, kept.unionByName(spare))
+        rows.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table after the newest committed micro-batch."""
-        folder = self.table.latest(spark)
+        """The table after the newest committed micro-batch: key, cnt, updated_seq."""
+        folder = self.live.latest(spark)
         if folder is None:
-            raise ValueError(f"no committed table in {self.table.root}")
-        return spark.read.parquet(folder)
+            raise ValueError(f"no committed table in {self.table}")
+        live = spark.read.parquet(folder)
+        stored = spark.read.parquet(self.data).join(live, ["bucket", "slot"], "left_semi")
+        return stored.select(self.key, "cnt", "updated_seq")
 
 
 # ------------------------------------------------------------- file trees
