@@ -205,3 +205,21 @@ def test_changelog_and_sql_sum_on_a_stream(spark):
     jobs.run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), feed.path("c2"))
     final = dict(tuple(r) for r in jobs.read_latest_counts(spark, feed.path("sums")).collect())
     assert final == {"a": 2, "b": 1}
+
+
+def test_slots_survive_an_attempt_that_died_mid_write(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    slots = jobs.Slots(os.path.join(root, "state"))
+    slots.write(spark, 0, spark.createDataFrame([(1,)], "v int"))
+    slots.write(spark, 1, spark.createDataFrame([(2,)], "v int"))
+    # Batch 2's first attempt: it clears the spare slot's stamp, writes half its
+    # files and dies before stamping.
+    spare = 0
+    slots._write_stamp(spark, spare, -1)
+    spark.createDataFrame([(99,)], "v int").write.mode("overwrite").parquet(
+        os.path.join(root, "state", f"slot-{spare}"))
+    found = slots.latest_before(spark, 2)
+    assert found[0] == 1 and [r.v for r in spark.read.parquet(found[1]).collect()] == [2]
+    slots.write(spark, 2, spark.createDataFrame([(3,)], "v int"))
+    assert [r.v for r in spark.read.parquet(slots.latest(spark)).collect()] == [3]
+    assert slots.latest_before(spark, 2)[0] == 1
