@@ -10,8 +10,9 @@ task.  Here the order column is cut into ranges ("chunks"):
 4. the contribution is joined back on (key, chunk) and combined.
 
 Steps 1, 2 and 4 share one hash partitioning on (key, chunk), so the big
-rows are shuffled once.  The small table is joined with a normal equi-join;
-adaptive execution broadcasts it when its measured size allows.
+rows are shuffled once.  The small table is joined back with a null-safe
+equi-join (a null key is a group of its own); adaptive execution broadcasts
+it when its measured size allows.
 """
 
 from __future__ import annotations
