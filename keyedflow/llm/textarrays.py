@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -155,7 +156,7 @@ def in_slices(batch: pa.RecordBatch, text: str = "text",
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-              schema: str, *columns: str) -> DataFrame:
+              schema: str | StructType, *columns: str) -> DataFrame:
     """Apply ``work`` to slices of ``docs`` that hold ``text`` and the named columns only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
