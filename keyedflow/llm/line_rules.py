@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.scan import join_on
+from keyedflow.session import work_dir
 
 MAX_DOCUMENTS_PER_LINE = 100
 MIN_KEPT_SHARE = 0.5
@@ -33,8 +34,7 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def text_words(text: str) -> Column:
     """Words of a text: runs of characters other than the ASCII white space."""
-    return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "[ \\t\\n\\x0B\\f\\r]+"),
-                    lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), "[ \\t\\n\\x0B\\f\\r]+"), "")
 
 
 def repeated_words(words: Column) -> Column:
@@ -49,16 +49,20 @@ def repeated_words(words: Column) -> Column:
         return [F.get(ws, i + k) for k in range(3)]
 
     def count(ws: Column) -> Column:
-        packed = F.transform(
-            F.sequence(F.lit(0), F.size(ws) - 3),
-            lambda i: F.xxhash64(*window(ws, i)).bitwiseAND(~position_mask).bitwiseOR(i.cast("long")))
+        packed = _bind(F.transform(ws, lambda w: F.xxhash64(w)), lambda hs: F.transform(
+            F.slice(hs, 1, F.size(hs) - 2), lambda h, i: F.xxhash64(h, F.get(hs, i + 1), F.get(hs, i + 2))
+            .bitwiseAND(~position_mask).bitwiseOR(i.cast("long"))))
 
-        def same(sorted_: Column, x: Column, at: Column) -> Column:
-            return F.coalesce(F.shiftright(F.get(sorted_, at), _POSITION_BITS)
-                              == F.shiftright(x, _POSITION_BITS), F.lit(False))
+        def pairs(s: Column) -> Column:
+            """Positions of equal neighbours: the first of each pair, then the second."""
+            def like(x: Column, other: Column) -> Column:
+                return F.shiftrightunsigned(x.bitwiseXOR(other), _POSITION_BITS) == 0
 
-        candidates = _bind(F.sort_array(packed), lambda s: F.filter(
-            s, lambda x, k: F.when(k > 0, same(s, x, k - 1)).otherwise(False) | same(s, x, k + 1)))
+            first = F.filter(s, lambda x, k: like(x, F.get(s, k + 1)))
+            return _bind(first, lambda f: F.when(F.size(f) == 0, f).otherwise(F.array_union(
+                f, F.filter(s, lambda x, k: F.when(k > 0, like(x, F.get(s, k - 1)))))))
+
+        candidates = _bind(F.sort_array(packed), pairs)
         texts = F.sort_array(F.transform(candidates, lambda x: _bind(
             x.bitwiseAND(position_mask).cast("int"),
             lambda i: F.struct(F.array(*window(ws, i)).alias("words"), i.alias("at")))))
@@ -80,36 +84,39 @@ def repeated_words(words: Column) -> Column:
 def text_lines(text: str) -> Column:
     """Lines of a text that hold a word."""
     return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\\n"),
-                    lambda line: F.translate(line, SPACES, "") != "")
+                    lambda line: line.rlike("[^ \\t\\n\\x0B\\f\\r]"))
+
 
+def measure(docs: DataFrame, host: str) -> DataFrame:
+    """One pass over the texts: counts of words, symbols and repeats, and hashes of the lines.
 
-def base_measures(docs: DataFrame, *columns: str) -> DataFrame:
-    """Word, symbol and repetition counts of each text beside the named columns."""
+    ``lines`` holds each distinct line once (by a hash of its trimmed lower-case text) with the
+    characters it takes up in the text.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = docs.select(
-        *columns, _bind(text_words("text"), lambda ws: F.struct(
-            F.size(ws).cast("long").alias("n_words"),
-            repeated_words(ws).alias("n_repeat_words"))).alias("counts"),
-        F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        _bind(text_lines("text"), lambda ls: F.size(ls) - F.size(F.array_distinct(ls)))
-        .cast("long").alias("n_dup_lines"))
-    return words.select(*columns, "counts.n_words", "word_chars", "n_symbols", "n_dup_lines",
-                        "counts.n_repeat_words")
-
-
-def frequent_lines(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    by_words = _bind(text_words("text"), lambda ws: F.struct(
+        F.size(ws).cast("long").alias("n_words"),
+        F.length(F.array_join(ws, "")).cast("long").alias("word_chars"),
+        repeated_words(ws).alias("n_repeat_words")))
+    by_lines = _bind(text_lines("text"), lambda ls: F.struct(
+        (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
+        F.transform(ls, lambda line: F.struct(F.xxhash64(F.lower(F.trim(line))).alias("line"),
+                                              F.length(line).alias("chars"))).alias("lines")))
+    return docs.select(
+        "doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_key"),
+        F.length(text).alias("text_chars"), by_words.alias("w"), by_lines.alias("l"),
+        F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+    ).select("doc_id", "host", "text_key", "text_chars", "w.n_words", "w.word_chars", "n_symbols",
+             "l.n_dup_lines", "w.n_repeat_words", "l.lines")
+
+
+def frequent_lines(measured: DataFrame, max_documents: int) -> DataFrame:
     """Characters that each document loses to lines too frequent on its host.
 
-    Lines are compared by a hash of their trimmed lower-case text.  Rows equal in id and text
-    count as one document.  A null host is a host of its own.
+    Rows equal in id and text count as one document.  A null host is a host of its own.
     """
-    lines = docs.select(
-        F.col("doc_id"), F.xxhash64("text").alias("text_key"), F.col(host).alias("host"),
-        F.explode(F.transform(text_lines("text"), lambda line: F.struct(
-            F.xxhash64(F.lower(F.trim(line))).alias("line"),
-            F.length(line).alias("chars")))).alias("l")
-    ).groupBy("doc_id", "text_key", "host", "l.line").agg(F.sum("l.chars").alias("chars"))
+    lines = (measured.select("doc_id", "text_key", "host", F.inline("lines"))
+             .groupBy("doc_id", "text_key", "host", "line").agg(F.sum("chars").alias("chars")))
     common = (lines.groupBy("host", "line")
               .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
               .where(F.col("documents") > max_documents).drop("documents"))
@@ -123,15 +130,18 @@ def judge_documents(docs: DataFrame, host: str = "source",
                     min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """Measures of every text, ``base_failed``, ``removed_chars`` and the verdict ``kept``.
 
-    Null and empty texts have no words and fail.  Every input row gives one row.
+    Null and empty texts have no words and fail.  Every input row gives one row.  The measures are
+    written to the shared work folder once, so the texts are read and split a single time.
     """
-    texts = docs.withColumns({"text_key": F.xxhash64("text"),
-                              "text_chars": F.length(F.coalesce(F.col("text"), F.lit("")))})
-    measured = base_measures(texts, "doc_id", "text_key", "text_chars")
+    spark = docs.sparkSession
+    path = work_dir(spark, "line_rules", fresh=True)
+    measure(docs, host).write.parquet(path)
+    measured = spark.read.parquet(path)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     removed = F.coalesce(F.col("removed_chars"), F.lit(0))
-    return (join_on(measured, frequent_lines(docs, host, max_documents), ["doc_id", "text_key"], "left")
+    return (join_on(measured.drop("lines", "host"), frequent_lines(measured, max_documents),
+                    ["doc_id", "text_key"], "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), removed.alias("removed_chars"),
                     (~failed & (F.col("text_chars") - removed >= min_kept_share * F.col("text_chars")))
