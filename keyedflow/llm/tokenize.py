@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 
@@ -41,67 +42,80 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([r"[\s']", *map(re.escape, added)]))
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
+        plain, *others = self._direct(["a b", " a\nb", "A B"])
+        # What the tokenizer ignores anyway need not tell words apart.
+        self.spaceless, self.caseless = (x == plain for x in others)
         self.max_known = max_known
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _direct(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
+        return [array(self.code, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _runs(self, chunk: str) -> list[str]:
+        """Pieces of a chunk that the tokenizer treats apart from each other."""
+        head = chunk[:1] if chunk[:1] in (" ", "\n") else ""
+        body = chunk[1:] if head else chunk
+        if not body or self.whole.search(body) or not (
+                body.isascii() or unicodedata.is_normalized("NFC", body)):
+            return [chunk]
+        runs = _RUNS.findall(body)
+        if head == " ":
+            runs[0] = " " + runs[0]
+        elif head:
+            runs.insert(0, head)
+        return runs
+
     def _learn(self, chunks: set[str]) -> None:
         """Add the ids of ``chunks`` to ``known``."""
-        if len(self.known) + len(chunks) > self.max_known:
-            self.known.clear()
-        if len(self.pieces) > self.max_known:
-            self.pieces.clear()
-        cut: dict[str, list[str]] = {}
-        for chunk in chunks:
-            body = chunk[1:] if chunk[:1] in (" ", "\n") else chunk
-            if not body or _WHOLE.search(body) or not (
-                    body.isascii() or unicodedata.is_normalized("NFC", body)) or any(
-                    a in body for a in self.added):
-                cut[chunk] = [chunk]
-                continue
-            runs = _RUNS.findall(body)
-            if chunk[0] == " ":
-                runs[0] = " " + runs[0]
-            elif chunk[0] == "\n":
-                runs.insert(0, "\n")
-            cut[chunk] = runs
-        new = sorted({piece for runs in cut.values() for piece in runs}.difference(self.pieces))
-        self.pieces.update(zip(new, self._direct(new), strict=True))
-        for chunk, runs in cut.items():
-            self.known[chunk] = b"".join([self.pieces[r] for r in runs])
+        cut = [self._runs(chunk) for chunk in chunks]
+        new = list({run for runs in cut for run in runs}.difference(self.pieces))
+        pieces = self.pieces
+        pieces.update(zip(new, self._direct(new), strict=True))
+        self.known.update(zip(chunks, [
+            pieces[runs[0]] if len(runs) == 1 else b"".join([pieces[r] for r in runs])
+            for runs in cut], strict=True))
+        if len(pieces) > self.max_known:
+            pieces.clear()
+
+    def _chunks(self, text: str) -> list[str] | None:
+        """Words with the white space before them; None if the text can only be encoded whole."""
+        if self.caseless and "\u03a3" not in text and "\u0130" not in text:
+            text = text.lower()
+        if self.spaceless:
+            return text.replace("\n", " ").split(" ")
+        if ((not text.isascii() or any(c in text for c in _RARE_SPACE))
+                and _MIXED_SPACE.search(text)):
+            return None
+        if any(pair in text for pair in _IRREGULAR):
+            return _CHUNKS.findall(text)
+        return text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")  # the same chunks, found faster
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null counts as empty."""
-        split: list[list[str] | None] = []
-        needed: set[str] = set()
+        if len(self.known) > self.max_known:
+            self.known.clear()
+        found: list[list[bytes | None]] = []
+        gaps: list[tuple[list[bytes | None], int, str]] = []
         for text in texts:
-            text = text or ""
-            if ((not text.isascii() or any(c in text for c in _RARE_SPACE))
-                    and _MIXED_SPACE.search(text)):
-                split.append(None)
+            chunks = self._chunks(text or "")
+            if chunks is None:
+                found.append(self._direct([text or ""]))
                 continue
-            if any(pair in text for pair in _IRREGULAR):
-                chunks = _CHUNKS.findall(text)
-            else:  # the same chunks, found faster
-                chunks = text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
-            split.append(chunks)
-            needed.update(chunks)
-        missing = needed.difference(self.known)
-        if missing:
-            before = len(self.known)
-            self._learn(missing)
-            if len(self.known) < before + len(missing):  # the table was emptied to make room
-                self._learn(needed.difference(self.known))
-        known = self.known
-        return [np.frombuffer(self._direct([text or ""])[0] if chunks is None
-                              else b"".join([known[c] for c in chunks]), self.dtype)
-                for text, chunks in zip(texts, split, strict=True)]
+            ids = list(map(self.known.get, chunks))
+            found.append(ids)
+            if None in ids:
+                gaps += [(ids, i, chunks[i]) for i, x in enumerate(ids) if x is None]
+        if gaps:
+            self._learn({chunk for _, _, chunk in gaps})
+            for ids, i, chunk in gaps:
+                ids[i] = self.known[chunk]
+        return [np.frombuffer(b"".join(ids), self.dtype) for ids in found]
 
 
 _loaded: dict[str, WordTokenizer] = {}
