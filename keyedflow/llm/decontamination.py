@@ -8,7 +8,7 @@ overlapping bands of diagonals; only bands that reach the bound are verified by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm.textarrays import LOWER, SPACE, map_texts, text_bytes
+from keyedflow.llm.textarrays import LOWER, SPACE, filter_texts, map_texts, text_bytes
 
 QGRAM = 12
 EDIT_SHARE = 0.05
@@ -203,17 +203,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
 
 def remove_leaking(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; columns stay as they are."""
-    def keep(index: PassageIndex, kept: DataFrame) -> DataFrame:
-        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            clean = np.ones(len(batch), dtype=bool)
-            clean[[hit[0] for hit in leaks_in(*text_bytes(batch.column("text")), index, edit_share)]] = False
-            return batch.filter(pa.array(clean))
+    def clean(index: PassageIndex) -> Callable[[pa.RecordBatch], np.ndarray]:
+        def keep(batch: pa.RecordBatch) -> np.ndarray:
+            kept = np.ones(len(batch), dtype=bool)
+            kept[[hit[0] for hit in leaks_in(*text_bytes(batch.column("text")), index, edit_share)]] = False
+            return kept
 
-        others = [c for c in kept.columns if c != "text"]
-        return map_texts(kept, work, kept.select(*others, "text").schema, *others).select(*kept.columns)
+        return keep
 
     for index in passage_blocks(benchmark):
-        docs = keep(index, docs)
+        docs = filter_texts(docs, clean(index))
     return docs
 
 

@@ -153,6 +153,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
         F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without the near duplicates of a document with a smaller id; columns stay as they are."""
+    dropped = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return group_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

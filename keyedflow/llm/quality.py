@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.labelled import held_out, training_sample
 from keyedflow.llm.textarrays import (
-    SPACE, distinct, in_slices, map_texts, prefix_hashes, split_words, text_bytes)
+    SPACE, distinct, filter_texts, in_slices, map_texts, prefix_hashes, split_words, text_bytes)
 
 DIMENSIONS = 48
 NONZEROS = 8
@@ -186,6 +186,12 @@ def score_quality(docs: DataFrame, model: QualityModel, *columns: str) -> DataFr
     return map_texts(docs, work, f"{schema}, score double", *kept)
 
 
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the documents that score under ``threshold``; columns stay as they are."""
+    return filter_texts(docs, lambda batch: model.scores(
+        model.pooled(*text_bytes(batch.column("text")))) >= threshold)
+
+
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Model learned from the labelled documents outside the held-out fold."""
     return fit(training_sample(docs, labels, "quality", FOLDS, HELD_OUT_FOLD))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from keyedflow.llm.textarrays import BATCH_BYTES, split_words, text_bytes, windows
 from keyedflow.session import work_dir
@@ -40,34 +41,47 @@ def _texts(image: pa.Scalar) -> pa.Array:
     return pa.ipc.open_stream(image.as_buffer()).read_all().combine_chunks()["text"].chunk(0)
 
 
-def write_slices(docs: DataFrame, path: str, slice_bytes: int = BATCH_BYTES) -> None:
-    """Write the documents in ascending order of id, many to a row; an id is never split."""
+def write_slices(docs: DataFrame, path: str, columns: tuple[str, ...] = (),
+                 slice_bytes: int = BATCH_BYTES) -> None:
+    """Write the documents in ascending order of id, many to a row; an id is never split.
+
+    The named other columns travel along in ``others``.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, number = TaskContext.get().partitionId() << 32, 0
         ids: list[int | None] = []
         texts: list[str] = []
+        others: list[pa.Scalar] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
+            beside = pa.array([x.as_py() for x in others], others[0].type)
             return pa.record_batch(
                 [pa.array([base + number]), pa.array([ids], pa.list_(pa.int64())),
-                 pa.array([_compressed(pa.array(texts, pa.large_string()))], pa.binary())],
-                ["slice", "doc_ids", "texts"])
+                 pa.array([_compressed(pa.array(texts, pa.large_string()))], pa.binary()),
+                 pa.ListArray.from_arrays([0, len(beside)], beside)],
+                ["slice", "doc_ids", "texts", "others"])
 
         for batch in batches:
+            row = 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(),
                                     strict=True):
                 if size >= slice_bytes and doc_id != ids[-1]:
                     yield flush()
-                    ids, texts, size, number = [], [], 0, number + 1
+                    ids, texts, others, size, number = [], [], [], 0, number + 1
                 ids.append(doc_id)
+                others.append(batch.column("others")[row])
+                row += 1
                 texts.append(text or "")
                 size += len(texts[-1])
         if ids:
             yield flush()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(work, "slice bigint, doc_ids array<bigint>, texts binary")
+    beside = F.struct(*columns) if columns else F.struct(F.lit(0).alias("none"))
+    rows = docs.select("doc_id", "text", beside.alias("others"))
+    schema = (StructType.fromDDL("slice bigint, doc_ids array<bigint>, texts binary")
+              .add("others", ArrayType(rows.schema["others"].dataType)))
+    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(work, schema)
      .write.option("parquet.block.size", 32 << 20).parquet(path))
 
 
@@ -164,9 +178,9 @@ def _kept_bytes(words, offsets: np.ndarray, removed: np.ndarray, spaced: bool) -
         yield text.rstrip(b" ") if spaced else text
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = True,
+def remove_repeats(docs: DataFrame, *columns: str, with_text: bool = True,
                    group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and what is left of every document.
+    """``doc_id``, ``n_words``, ``n_removed``, the named columns and what is left of every document.
 
     A word goes if a run of 13 words around it also occurs in a document with a smaller id.  What is
     left comes as ``text`` or, without ``with_text``, as ``kept_sha256``, the digest of the kept words
@@ -174,7 +188,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = True,
     nothing away; rows that share an id do not affect each other.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "repeated_passages", fresh=True)
-    write_slices(docs, f"{path}/slices")
+    write_slices(docs, f"{path}/slices", columns)
     slices = spark.read.parquet(f"{path}/slices")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // _BYTES_PER_WORD // group_suffixes + 1
@@ -199,11 +213,15 @@ def remove_repeats(docs: DataFrame, with_text: bool = True,
                           else [hashlib.sha256(t).hexdigest() for t in left])
                 yield pa.record_batch(
                     [doc_ids, pa.array(np.diff(words.bounds)), pa.array(np.diff(totals[words.bounds])),
-                     pa.array(result, pa.string())], ["doc_id", "n_words", "n_removed", last])
+                     batch.column("others")[i].values, pa.array(result, pa.string())],
+                    ["doc_id", "n_words", "n_removed", "others", last])
 
     last = "text" if with_text else "kept_sha256"
-    return slices.join(answers, "slice", "left").select("doc_ids", "texts", "answers").mapInArrow(
-        work, f"doc_id bigint, n_words bigint, n_removed bigint, {last} string")
+    schema = (StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint")
+              .add("others", slices.schema["others"].dataType.elementType).add(last, "string"))
+    return (slices.join(answers, "slice", "left").select("doc_ids", "texts", "others", "answers")
+            .mapInArrow(work, schema)
+            .select("doc_id", "n_words", "n_removed", *[f"others.`{c}`" for c in columns], last))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,3 +166,12 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch |
                     yield out
 
     return docs.select(*columns, F.col("text")).mapInArrow(run, schema)
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Rows of ``docs`` for which ``keep`` holds, judged slice by slice; columns stay as they are."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(keep(batch), pa.bool_()))
+
+    others = [c for c in docs.columns if c != "text"]
+    return map_texts(docs, work, docs.select(*others, "text").schema, *others).select(*docs.columns)
