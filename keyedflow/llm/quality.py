@@ -27,6 +27,7 @@ HIDDEN = 24
 MIN_DOCUMENTS = 8
 BUCKET_BITS = 18
 THRESHOLD = 0.5
+SLICE_BYTES = 1 << 20  # every token takes about 300 bytes while its text is scored
 FOLDS, HELD_OUT_FOLD = 3, 1
 
 # Kinds of bytes: 1 letters, 2 digits, 3 other signs.  Shapes: one byte for each kind of character.
@@ -183,13 +184,13 @@ def score_quality(docs: DataFrame, model: QualityModel, *columns: str) -> DataFr
         return pa.record_batch([*(batch.column(c) for c in kept), pa.array(scores)], [*kept, "score"])
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return map_texts(docs, work, f"{schema}, score double", *kept)
+    return map_texts(docs, work, f"{schema}, score double", *kept, slice_bytes=SLICE_BYTES)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score under ``threshold``; columns stay as they are."""
     return filter_texts(docs, lambda batch: model.scores(
-        model.pooled(*text_bytes(batch.column("text")))) >= threshold)
+        model.pooled(*text_bytes(batch.column("text")))) >= threshold, SLICE_BYTES)
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:

@@ -37,14 +37,16 @@ def _compressed(column: pa.Array) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _texts(image: pa.Scalar) -> pa.Array:
+def slice_texts(image: pa.Scalar) -> pa.Array:
     return pa.ipc.open_stream(image.as_buffer()).read_all().combine_chunks()["text"].chunk(0)
 
 
 def write_slices(docs: DataFrame, path: str, columns: tuple[str, ...] = (),
-                 slice_bytes: int = BATCH_BYTES) -> None:
+                 slice_bytes: int = BATCH_BYTES, ordered: bool = True) -> None:
     """Write the documents in ascending order of id, many to a row; an id is never split.
 
+    Without ``ordered`` they stay in the order and the partitions they are in.
+
     The named other columns travel along in ``others``.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +68,7 @@ def write_slices(docs: DataFrame, path: str, columns: tuple[str, ...] = (),
             row = 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(),
                                     strict=True):
-                if size >= slice_bytes and doc_id != ids[-1]:
+                if size >= slice_bytes and (not ordered or doc_id != ids[-1]):
                     yield flush()
                     ids, texts, others, size, number = [], [], [], 0, number + 1
                 ids.append(doc_id)
@@ -81,7 +83,9 @@ def write_slices(docs: DataFrame, path: str, columns: tuple[str, ...] = (),
     rows = docs.select("doc_id", "text", beside.alias("others"))
     schema = (StructType.fromDDL("slice bigint, doc_ids array<bigint>, texts binary")
               .add("others", ArrayType(rows.schema["others"].dataType)))
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(work, schema)
+    if ordered:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (rows.mapInArrow(work, schema)
      .write.option("parquet.block.size", 32 << 20).parquet(path))
 
 
@@ -122,7 +126,7 @@ def _send(groups: int):
         for batch in batches:
             for i in range(len(batch)):
                 prints = SliceSuffixes(batch.column("doc_ids")[i].values,
-                                       _texts(batch.column("texts")[i])).fingerprints
+                                       slice_texts(batch.column("texts")[i])).fingerprints
                 cuts = [0, *np.searchsorted(prints, limits).tolist(), len(prints)]
                 full = [g for g in range(groups) if cuts[g] < cuts[g + 1]]
                 # Bytes of equal weight lie together, which compresses the leading ones.
@@ -201,7 +205,7 @@ def remove_repeats(docs: DataFrame, *columns: str, with_text: bool = True,
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                doc_ids, texts = batch.column("doc_ids")[i].values, _texts(batch.column("texts")[i])
+                doc_ids, texts = batch.column("doc_ids")[i].values, slice_texts(batch.column("texts")[i])
                 suffixes = SliceSuffixes(doc_ids, texts)
                 seen = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["n"]).view(bool)
                         for a in batch.column("answers")[i].as_py() or []]

@@ -156,11 +156,11 @@ def in_slices(batch: pa.RecordBatch, text: str = "text",
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-              schema: str | StructType, *columns: str) -> DataFrame:
+              schema: str | StructType, *columns: str, slice_bytes: int = BATCH_BYTES) -> DataFrame:
     """Apply ``work`` to slices of ``docs`` that hold ``text`` and the named columns only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in in_slices(batch):
+            for part in in_slices(batch, max_bytes=slice_bytes):
                 out = work(part)
                 if out is not None and len(out):
                     yield out
@@ -168,10 +168,12 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch |
     return docs.select(*columns, F.col("text")).mapInArrow(run, schema)
 
 
-def filter_texts(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def filter_texts(docs: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray],
+                 slice_bytes: int = BATCH_BYTES) -> DataFrame:
     """Rows of ``docs`` for which ``keep`` holds, judged slice by slice; columns stay as they are."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(keep(batch), pa.bool_()))
 
     others = [c for c in docs.columns if c != "text"]
-    return map_texts(docs, work, docs.select(*others, "text").schema, *others).select(*docs.columns)
+    return map_texts(docs, work, docs.select(*others, "text").schema, *others,
+                     slice_bytes=slice_bytes).select(*docs.columns)

@@ -16,7 +16,7 @@ from array import array
 import numpy as np
 
 END_ID = 2
-MAX_KNOWN = 700_000
+MAX_KNOWN = 500_000
 
 # White space other than blank, tab and line ends, directly before one of these: the
 # pieces then depend on the whole run.
