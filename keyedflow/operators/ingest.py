@@ -15,7 +15,7 @@ from keyedflow.functions.times import format_log_time, parse_log_time
 from keyedflow.functions.tokens import split_fields
 
 EVENT_FIELDS = ["seq", "arrival_ts", "collector", "event_type", "ts"]
-MAX_EPOCH_SECONDS = 9_223_372_036_854
+MAX_EPOCH_SECONDS = 9_223_371_900_000
 
 
 def parse_event_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -68,8 +68,9 @@ def parse_marks(lines: DataFrame, side: str | None = None, value: str = "value")
     """
     parts = F.split(F.col(value), " ", -1)
     field2 = F.get(parts, 1)
-    digits = field2.rlike(r"^-?[0-9]{1,13}$")
-    # Beyond this many seconds a time no longer fits Spark's microsecond clock.
+    field2 = F.regexp_replace(field2, r"^(-?)0+(?=[0-9])", "$1")
+    digits = field2.rlike(r"^-?[0-9]{1,13}\z")
+    # Beyond this many seconds a time and its window no longer fit Spark's microsecond clock.
     seconds = F.when(digits & (F.abs(field2.cast("bigint")) <= F.lit(MAX_EPOCH_SECONDS)),
                      field2.cast("bigint"))
     out = lines.select("*", F.get(parts, 0).alias("key"),

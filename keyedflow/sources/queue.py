@@ -43,7 +43,6 @@ def consumer_options(bootstrap_servers: str, topic: str, group_id: str | None =
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "kafka.fetch.min.bytes": str(fetch_min_bytes),
-        "failOnDataLoss": "false",
     }
     if group_id:
         opts["groupIdPrefix"] = group_id

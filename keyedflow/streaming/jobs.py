@@ -160,15 +160,19 @@ class Slots:
 
 
 def topic_line_stream(records: DataFrame, topic: str = "word-lines",
-                      delay: str = "2 hours") -> DataFrame:
+                      delay: str | None = None) -> DataFrame:
     """Decoded lines of one topic from a stream of queue records, each record once.
 
-    Record ids are kept in state only while the watermark (``delay`` behind
-    the largest record time) has not passed them, so de-duplication state
-    stays bounded; later stateful steps share the same watermark.
+    By default every record counts, in any order, and the ids of all records stay in state.  With
+    ``delay`` ids are kept only until the watermark (that far behind the
+    largest record time) has passed them; later stateful steps share this
+    watermark, and records that come later than it are dropped.
     """
     from keyedflow.sources.queue import topic_lines
 
+    if delay is None:
+        return topic_lines(records, topic)
+
     return topic_lines(records.withWatermark("timestamp", delay), topic, within_watermark=True)
 
 
@@ -441,7 +445,7 @@ class UpsertTotals:
         merged = current.join(changes, [self.key, "bucket"], "full").select(
             self.key, "bucket",
             (F.coalesce("cnt", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("cnt"),
-            F.coalesce("_s", "updated_seq").alias("updated_seq"))
+            F.greatest("_s", "updated_seq").alias("updated_seq"))
         rows = merged.join(spare, "bucket", "inner").persist()
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "slot").parquet(self.data))

@@ -22,15 +22,3 @@ def spark():
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def ts(seconds):
-    """Epoch seconds as a naive UTC datetime, for building small inputs."""
-    import datetime as dt
-    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
-
-
-def secs(value):
-    """A timestamp read back from Spark as epoch seconds (float)."""
-    import datetime as dt
-    return (value - dt.datetime(1970, 1, 1)).total_seconds()

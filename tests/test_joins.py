@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import secs, ts
+from epoch_times import secs, ts
 from keyedflow.functions.text import cogroup_line, join_pair_line
 from keyedflow.operators.joins import pair_counts, window_cogroup, window_join
 

@@ -1,7 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import secs, ts
+from epoch_times import secs, ts
 from keyedflow.operators.keyed import heartbeat_counts, parity_key, resetting_count, running_count
 from keyedflow.operators.scan import running, seq_chunk, sessions, time_chunk
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import ts
+from epoch_times import ts
 from keyedflow.operators.ordering import order_check, redistribute, sorted_by_key
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import secs, ts
+from epoch_times import secs, ts
 from keyedflow.operators.keyed import parity_key
 from keyedflow.streaming import jobs
 from keyedflow.streaming.sources import parquet_stream

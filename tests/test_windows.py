@@ -1,4 +1,4 @@
-from conftest import secs, ts
+from epoch_times import secs, ts
 from keyedflow.operators.windows import type_counts, with_watermark_check
 from keyedflow.operators.words import (
     interval_counts,
