@@ -11,18 +11,15 @@ from keyedflow.operators.ingest import (
 )
 from keyedflow.operators.windows import type_counts
 
-SAMPLE = ["click|2019-07-23 21:50:00", "exposure|2019-07-23 21:50:01", "click|2019-07-23 21:50:02",
-          "click|2019-07-23 21:50:03", "exposure|2019-07-23 21:50:04", "click|2019-07-23 21:50:05",
-          "click|2019-07-23 21:50:06"]
 
-
-def test_sample_log_counts_per_two_second_window(spark):
-    lines = spark.createDataFrame([(i, v) for i, v in enumerate(SAMPLE)], "seq long, value string")
+def test_windows_start_on_even_seconds_and_types_stay_as_written(spark):
+    values = ["close|2024-03-04 23:59:59", "close|2024-03-05 00:00:00", "close|2024-03-05 00:00:01",
+              "Close|2024-03-05 00:00:01", "close|2024-03-05 00:00:02"]
+    lines = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
     parsed = parse_event_lines(lines).where(F.col("reason").isNull())
-    got = sorted(tuple(r) for r in type_counts(parsed, 2).collect())
-    assert got == [("2019-07-23 21:50:00", "click", 1), ("2019-07-23 21:50:00", "exposure", 1),
-                   ("2019-07-23 21:50:02", "click", 2), ("2019-07-23 21:50:04", "click", 1),
-                   ("2019-07-23 21:50:04", "exposure", 1), ("2019-07-23 21:50:06", "click", 1)]
+    assert sorted(tuple(r) for r in type_counts(parsed, 2).collect()) == [
+        ("2024-03-04 23:59:58", "close", 1), ("2024-03-05 00:00:00", "Close", 1),
+        ("2024-03-05 00:00:00", "close", 2), ("2024-03-05 00:00:02", "close", 1)]
 
 
 @pytest.mark.parametrize("value,reason", [
@@ -57,6 +54,13 @@ def test_marks_parse(spark):
     assert got[3][2] and got[7][2] and got[7][0] == "A" and got[8][2]
 
 
+def test_marks_reject_line_ends_and_accept_leading_zeros(spark):
+    rows = ["a 101\r", "a 101\n", "a 000000000000000101", "a -007", "a 9223372036854"]
+    df = spark.createDataFrame(list(enumerate(rows)), "seq long, value string")
+    got = {r.seq: (r.ok, r.at) for r in parse_marks(df).withColumn("at", F.unix_seconds("ts")).drop("ts").collect()}
+    assert got == {0: (False, None), 1: (False, None), 2: (True, 101), 3: (True, -7), 4: (False, None)}
+
+
 def test_render_round_trip(spark):
     rows = [(1, dt.datetime(2024, 1, 1, 0, 0, 7, 179575), "error"), (2, None, "view"),
             (3, dt.datetime(2024, 1, 1, 0, 3, 52), None), (4, dt.datetime(2024, 1, 2), "a b")]
