@@ -4,7 +4,9 @@ Circulant MinHash: one permutation scatters a document's shingles over a circle,
 shifted by one place for each coordinate, ranks them; so two permutations give the whole signature,
 and the ranks of a shingle for all coordinates lie side by side in memory.  Documents that agree on
 a band of coordinates meet in a bucket.  There they are compared with the
-bucket's first document, then with members of other groups, always on their full shingle sets.
+bucket's first document.  Buckets that still hold several groups, say of documents with one common
+passage, are settled by rare shingles: only documents that share one of their rarest are compared.
+Every link is confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.llm.components import connected_components
@@ -100,6 +102,59 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -
             .select("a", "b", "text_a", "text_b").mapInArrow(work, "a bigint, b bigint"))
 
 
+def shingle_table(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Shingles of the documents named by ``node`` in ``groups``, with their group ``own``.
+
+    ``size`` and ``set_sum`` tell the texts of a repeated id apart.
+    """
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = list(shingle_sets(batch.column("text")))
+        sizes = np.array([len(x) for x in sets], np.int64)
+        sums = np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)
+        rows = np.repeat(np.arange(len(sets)), sizes)
+        return pa.record_batch(
+            [*(batch.column(c).take(pa.array(rows)) for c in ("node", "own")), pa.array(sizes[rows]),
+             pa.array(sums[rows]), pa.array(np.concatenate(sets).view(np.int64))],
+            ["node", "own", "size", "set_sum", "shingle"])
+
+    return map_texts(docs.join(groups, docs["doc_id"] == groups["node"]), work,
+                     "node bigint, own bigint, size bigint, set_sum bigint, shingle bigint", "node", "own",
+                     slice_bytes=1 << 20)
+
+
+def rare_partners(docs: DataFrame, groups: DataFrame, path: str, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents of different groups that may be similar enough.
+
+    Order the shingles of two similar sets alike, rarest first: then they share one among the first
+    ``size - percent * size / 100 + 1`` of each.  Shingles that only one group holds come first of all, so
+    a document with many of them has no partner and leaves at once.
+    """
+    spark = docs.sparkSession
+    shingle_table(docs, groups).write.parquet(f"{path}/shingles")
+    held = spark.read.parquet(f"{path}/shingles")
+    shared = held.groupBy("shingle").agg(
+        F.count("*").alias("times"), F.min("own").alias("low"), F.max("own").alias("high")).where(
+        "low < high").select("shingle", "times")
+    text = Window.partitionBy("node", "size", "set_sum")
+    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    (held.join(shared, "shingle")
+     .withColumn("rank", F.row_number().over(text.orderBy("times", "shingle")))
+     .withColumn("alone", F.col("size") - F.count("*").over(text))
+     .where(F.col("alone") + F.col("rank") <= first)
+     .select("shingle", "own", "node", "size").write.parquet(f"{path}/rare"))
+    rare = spark.read.parquet(f"{path}/rare")
+
+    # Groups meet before their members do, so that no group is joined with itself.
+    def side(frame: DataFrame, end: str) -> DataFrame:
+        return frame.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in frame.columns if c != "shingle"])
+
+    holders = rare.select("shingle", "own").distinct()
+    meeting = side(holders, "a").join(side(holders, "b"), "shingle").where("own_a < own_b")
+    return (meeting.join(side(rare, "a"), ["shingle", "own_a"]).join(side(rare, "b"), ["shingle", "own_b"])
+            .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -126,25 +181,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     links = spark.read.parquet(f"{path}/links")
     groups = connected_components(links, f"{path}/groups")
 
-    # Members that missed their bucket's first document are held against the others there,
-    # except those of their own group.
-    def grouped(node: str, group: str) -> DataFrame:
-        return groups.select(F.col("node").alias(node), F.col("component").alias(group))
-
-    sized = members.join(first.select("node", F.col("n_shingles").alias("size")).distinct(), "node")
-    placed = (sized.join(grouped("node", "own"), "node", "left")
-              .join(grouped("leader", "leads"), "leader", "left")
-              .select("key", "node", "size", F.coalesce("own", "node").alias("own"),
-                      (F.coalesce("own", "node") != F.coalesce("leads", "leader")).alias("apart")))
-    placed.write.parquet(f"{path}/placed")
-    placed = spark.read.parquet(f"{path}/placed")
-    apart = placed.where("apart").select("key", F.col("node").alias("a"), F.col("size").alias("size_a"),
-                                         F.col("own").alias("own_a"))
-    rest = apart.join(placed, "key").where(
-        (F.col("own") != F.col("own_a")) & (~F.col("apart") | (F.col("a") < F.col("node")))
-        & (100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a"))
-    ).select("a", F.col("node").alias("b")).distinct()
-    confirm(rest, docs, percent).write.parquet(f"{path}/late_links")
+    # Buckets whose members (the first apart, which all were held against) are of several groups.
+    placed = members.join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("own"))
+    mixed = placed.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high")).where(
+        "low < high").select("key")
+    crowd = placed.join(mixed, "key").select("node", "own").distinct()
+    confirm(rare_partners(docs, crowd, path, percent), docs, percent).write.parquet(f"{path}/late_links")
     late = spark.read.parquet(f"{path}/late_links")
     final = connected_components(links.unionAll(late).unionAll(copies), f"{path}/components")
     return signed.select("doc_id", "n_shingles").join(

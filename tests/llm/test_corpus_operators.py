@@ -80,6 +80,28 @@ def test_near_duplicates_equal_exact_components(docs):
     assert [r["n_shingles"] for r in found[:4]] == [0, 0, 0, 1]
 
 
+def test_common_passage_hides_no_near_duplicate(spark):
+    """Made-up texts with one passage in common, some in pairs that miss the crowd's first document."""
+    rng = np.random.default_rng(4)
+    texts = {}
+    for i in range(60):
+        own = " ".join(f"t{x}" for x in rng.integers(0, 10_000, 30))
+        texts[2 * i] = f"{PASSAGE} {own}"
+        texts[2 * i + 1] = f"{PASSAGE} {own} more" if i % 3 else f"{PASSAGE} {own[::-1]}"
+    sets = {i: {tuple(w[j:j + 5]) for j in range(len(w) - 4)} for i, w in ((i, words(t)) for i, t in texts.items())}
+    links = {(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert links == {(i, i + 1) for i in range(0, 120, 2) if i // 2 % 3}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    alone = frame.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("own"))
+    path = repeated_passages.work_dir(spark, "test_partners", fresh=True)
+    partners = {tuple(r) for r in near_duplicates.rare_partners(frame, alone, path, 75).collect()}
+    assert links <= partners and len(partners) < 2 * len(links)
+    found = rows(near_duplicates.group_near_duplicates(frame))
+    partner = {b: a for a, b in links}
+    assert all(r["component_id"] == partner.get(r["doc_id"], r["doc_id"]) for r in found)
+
+
 def test_repeats_equal_brute_force(docs):
     kept = rows(repeated_passages.remove_repeats(docs.dropDuplicates(["doc_id"]), "lang", with_text=False))
     seen = {}
