@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.times import window_start
 from keyedflow.functions.tokens import tokens
 from keyedflow.operators.changelog import window_totals
-from keyedflow.operators.scan import running, seq_chunk, sessions, time_chunk
+from keyedflow.operators.scan import running, seq_chunk
 from keyedflow.operators.sketches import approx_distinct, heavy_hitters, quantile_summary
 from keyedflow.operators.words import (
     interval_counts,
@@ -146,15 +146,9 @@ def account_window_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.sum("_tokens").cast("bigint").alias("tokens"))
 
 
-def account_sessions(spark: SparkSession, folder: str, chunk_seconds: int = 600) -> DataFrame:
+def account_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, sessions of records split by gaps over 5 s."""
-    recs = lines(spark, folder).select("account", "ts")
-    tagged = sessions(recs, ["account"], "ts", 5, time_chunk("ts", chunk_seconds))
-    out = tagged.groupBy("account", "session_start").agg(F.max("ts").alias("_last"),
-                                                         F.count(F.lit(1)).alias("records"))
-    return out.select("account", "session_start",
-                      F.timestamp_micros(F.unix_micros("_last") + F.lit(5_000_000)).alias("session_end"),
-                      "records")
+    return word_sessions(lines(spark, folder).select("account", "ts"), 5, word="account", out="records")
 
 
 def approx_lag_quantiles_per_partition(spark: SparkSession, folder: str,

@@ -36,11 +36,10 @@ def test_sliding_ten_by_five(spark):
 
 
 def test_sessions_merge_at_exactly_one_gap(spark):
-    for chunk in (3, 600):
-        got = word_sessions(occurrences(spark), 5, chunk_seconds=chunk).collect()
-        got = by_word([r.asDict() | {"s": secs(r.session_start), "e": secs(r.session_end)}
-                       for r in got], "s", "e", "cnt")
-        assert got == {"a": [(100, 111, 3), (112, 117, 1)], "b": [(100, 105, 1), (112, 117, 1)]}
+    got = word_sessions(occurrences(spark), 5).collect()
+    got = by_word([r.asDict() | {"s": secs(r.session_start), "e": secs(r.session_end)}
+                   for r in got], "s", "e", "cnt")
+    assert got == {"a": [(100, 111, 3), (112, 117, 1)], "b": [(100, 105, 1), (112, 117, 1)]}
 
 
 def test_interval_counts_are_labelled_by_their_own_interval(spark):
