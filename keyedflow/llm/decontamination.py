@@ -96,23 +96,25 @@ def best_alignment(passage: np.ndarray, region: np.ndarray, edits: int) -> tuple
 
     Only the diagonals of ``region`` are filled, one passage byte at a time.  Each cell holds
     its cost times ``unit`` plus the start of its piece, so both follow the same minimum.
+    ``region`` is padded by ``edits`` bytes that match nothing on either side, so a piece at
+    its edge may lack bytes of the passage.
     """
-    width = len(region) - len(passage) + edits + 1
+    width = len(region) - len(passage) + 2 * edits + 1
     if width <= 0:
         return None
-    unit = len(region) + 1
+    unit = len(region) + edits + 1
     steps = np.arange(width)
     cell = steps.astype(np.int64)
-    padded = np.concatenate([region.astype(np.int16), np.full(width + len(passage), -1, np.int16)])
+    padded = np.concatenate([np.full(edits, -1, np.int16), region.astype(np.int16),
+                             np.full(edits, -1, np.int16)])
     for i, byte in enumerate(passage):
         change = cell + unit * (padded[i:i + width] != byte)
         change[:-1] = np.minimum(change[:-1], cell[1:] + unit)
         cell = np.minimum.accumulate(change - unit * steps) + unit * steps
-    ends = len(passage) + steps
-    cell = cell[ends <= len(region) + edits]
     best = int(np.argmin(cell))
     cost, start = divmod(int(cell[best]), unit)
-    return (cost, start, min(int(ends[best]), len(region))) if cost <= edits else None
+    end = len(passage) + best - edits
+    return (cost, max(0, start - edits), min(end, len(region))) if cost <= edits else None
 
 
 def leaks_in(data: np.ndarray, offsets: np.ndarray, index: PassageIndex,

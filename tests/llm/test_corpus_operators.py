@@ -139,6 +139,18 @@ def test_edited_passages_are_found(spark, docs):
     assert decontamination.remove_leaking(docs, benchmark).count() == docs.count() - 2
 
 
+def test_shortened_passages_at_the_edges_of_a_text_are_found(spark):
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id bigint, text string")
+    shorter = PASSAGE.replace("shared30", "shaed30")
+    texts = [shorter, shorter + " and more", "more and " + shorter, PASSAGE[1:], PASSAGE[:-1] + " and more", PASSAGE[3:-2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.edits, r.start_byte, r.end_byte) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    n = len(shorter)
+    assert {i: found.get(i) for i in range(4)} == {0: (1, 0, n), 1: (1, 0, n), 2: (1, 9, n + 9), 3: (1, 0, n)}
+    assert (found[4][:2], found[5]) == ((1, 0), (5, 0, len(PASSAGE) - 5))
+    assert decontamination.remove_leaking(docs, benchmark).count() == 0
+
+
 def test_archive_gives_records_back(spark):
     pages = [(1, "u", "x" * 1200), (2, "u", "x" * 1200), (3, None, None), (4, "v", "é"), (5, "v", "é")]
     path = repeated_passages.work_dir(spark, "test_archive", fresh=True)
