@@ -1,9 +1,11 @@
 """Quality rules that use how often a line occurs across the documents of a host.
 
-Menus, banners and licence notes repeat from page to page.  A line found in more documents of one
-host than a limit allows is removed everywhere but in the first document that has it, and a
-document that loses too much of its text this way is rejected.  Short
-texts and texts that mostly repeat themselves are rejected beforehand.
+Menus, banners and licence notes repeat from page to page, because a template puts them on every
+page of a site or of a section.  So a line is boilerplate if it stands in a tenth of its host's
+documents.  Below five documents the same line can as well be a quotation or a copy, and above a
+hundred it is boilerplate however large the host.  Such a line is removed everywhere but in the
+first document that has it, and a document that loses too much of its text this way is rejected.
+Short texts and texts that mostly repeat themselves are rejected beforehand.
 Everything here is built from SQL functions.
 """
 
@@ -18,6 +20,8 @@ from keyedflow.operators.scan import join_on
 from keyedflow.session import work_dir
 
 MAX_DOCUMENTS_PER_LINE = 100
+MIN_DOCUMENTS_PER_LINE = 5
+BOILERPLATE_SHARE = 0.1
 MIN_KEPT_SHARE = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -110,16 +114,26 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
              "l.n_dup_lines", "w.n_repeat_words", "l.lines")
 
 
-def frequent_lines(measured: DataFrame, max_documents: int) -> DataFrame:
+def frequent_lines(measured: DataFrame, max_documents: int, min_documents: int = MIN_DOCUMENTS_PER_LINE,
+                   share: float = BOILERPLATE_SHARE) -> DataFrame:
     """Characters that each document loses to lines too frequent on its host.
 
-    Rows equal in id and text count as one document.  A null host is a host of its own.
+    A line is too frequent in more than ``max_documents`` documents, or in ``min_documents`` that
+    are at least ``share`` of the host's documents with text.  Rows equal in id and text count as
+    one document.  A null host is a host of its own.
     """
+    hosts = (measured.where(F.col("n_words") > 0).select("doc_id", "text_key", "host").distinct()
+             .groupBy("host").agg(F.count("*").alias("host_documents")))
     lines = (measured.select("doc_id", "text_key", "host", F.inline("lines"))
              .groupBy("doc_id", "text_key", "host", "line").agg(F.sum("chars").alias("chars")))
-    common = (lines.groupBy("host", "line")
-              .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
-              .where(F.col("documents") > max_documents).drop("documents"))
+    repeated = (lines.groupBy("host", "line")
+                .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
+                .where(F.col("documents") >= min(min_documents, max_documents + 1)))
+    common = (join_on(repeated, hosts, ["host"], "inner")
+              .where((F.col("documents") > max_documents)
+                     | ((F.col("documents") >= min_documents)
+                        & (F.col("documents") >= share * F.col("host_documents"))))
+              .select("host", "line", "first_id"))
     return (join_on(lines, common, ["host", "line"], "inner")
             .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
             .groupBy("doc_id", "text_key").agg(F.sum("chars").alias("removed_chars")))

@@ -130,6 +130,18 @@ def test_line_rules_measure_and_reject(docs):
     assert [r["kept"] for r in rows(line_rules.judge_documents(menu, max_documents=10))] == [True] + [False] * 29
 
 
+def test_menu_of_a_small_host_is_removed(spark):
+    menu = "Home | News | Contact | " + " ".join(f"section{i}" for i in range(60))
+    small = [(i, f"{menu}\n" + " ".join(f"p{i}w{k}" for k in range(20)), "small") for i in range(6)]
+    quoted = [(i, (f"{menu}\n" if i < 15 else "") + " ".join(f"p{i}w{k}" for k in range(60)), "large")
+              for i in range(10, 80)]
+    found = rows(line_rules.judge_documents(spark.createDataFrame(
+        [*small, *quoted], "doc_id long, text string, source string")))
+    lost = {r["doc_id"]: r["removed_chars"] for r in found if r["removed_chars"]}
+    assert lost == {i: len(menu) for i in range(1, 6)}
+    assert [r["doc_id"] for r in found if not r["kept"]] == [1, 2, 3, 4, 5]
+
+
 def test_edited_passages_are_found(spark, docs):
     edited = PASSAGE.replace("shared30", "shard30").upper()
     more = docs.select("doc_id", "text").unionAll(spark.createDataFrame([(99, "x " + edited)], "a long, b string"))
