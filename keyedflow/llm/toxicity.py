@@ -5,6 +5,11 @@ is toxic because some sentence in it is.  A logistic model scores each
 sentence from the beginnings of its words, the noisy-or of the sentence
 scores is the document's score, and the weights are fitted so that this
 score meets the document labels.  The sentence scores then show where the offence lies.
+
+A text does not become toxic by being long.  Sentences without any toxic feature score 0, and
+the document has one base rate instead.  Faint hints add up within a page of text, but not from
+page to page, since any long text holds many of them: of the pages that stay below the threshold
+only the strongest counts.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ BUCKET_BITS = 20
 EVIDENCE = 18.0
 MIN_POSITIVES = 4
 THRESHOLD = 0.3
+PAGE_SENTENCES = 50
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
@@ -62,11 +68,15 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
 
 @dataclass
 class ToxicityModel:
-    """Chosen feature buckets (1-based slots, 0 for none), their weights, and the bias."""
+    """Chosen feature buckets (1-based slots, 0 for none), their weights, and the biases.
+
+    ``bias`` is that of a sentence with a chosen feature, ``base`` that of a document.
+    """
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
+    base: float
 
     def hits(self, found: Sentences) -> tuple[np.ndarray, np.ndarray]:
         """Distinct (sentence, feature) pairs of the chosen features."""
@@ -77,15 +87,41 @@ class ToxicityModel:
         return pairs // width, pairs % width - 1
 
     def sentence_scores(self, found: Sentences) -> np.ndarray:
+        """Chance that each sentence is toxic; 0 without a chosen feature."""
         sentence, feature = self.hits(found)
-        margin = self.bias + np.bincount(sentence, self.weights[feature], len(found.document))
-        return 1 / (1 + np.exp(-margin))
+        scores = np.zeros(len(found.document))
+        hit = distinct(sentence)
+        margin = np.bincount(sentence, self.weights[feature], len(scores))[hit]
+        scores[hit] = sigmoid(self.bias + margin)
+        return scores
+
+    def document_scores(self, found: Sentences, scores: np.ndarray, documents: int,
+                        threshold: float) -> np.ndarray:
+        """Chance that each document is toxic, given its sentences' ``scores``; 0 without sentences."""
+        document = found.document
+        base = np.zeros(documents)
+        base[document] = sigmoid(self.base)
+        first = (np.arange(len(document)) - np.searchsorted(document, document)) % PAGE_SENTENCES == 0
+        pages = noisy_or(np.cumsum(first) - 1, scores, np.zeros(first.sum()))
+        return noisy_or(document[first], pages * telling(document[first], pages, threshold), base)
+
+
+def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-x))
+
+
+def telling(document: np.ndarray, scores: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each page counts: its score reaches ``threshold`` or is the highest of its document."""
+    counts = scores >= threshold
+    last = np.append(document[1:] != document[:-1], True)[:len(document)]
+    counts[np.lexsort((scores, document))[last]] = True
+    return counts
 
 
-def noisy_or(document: np.ndarray, scores: np.ndarray, documents: int) -> np.ndarray:
-    """Chance that at least one sentence of each document is toxic; 0 without sentences."""
-    clean = np.bincount(document, np.log1p(-np.minimum(scores, 1 - 1e-12)), documents)
-    return -np.expm1(clean)
+def noisy_or(document: np.ndarray, scores: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """Chance that a part of each document is toxic, or the document by its ``base`` chance."""
+    clean = np.bincount(document, np.log1p(-np.minimum(scores, 1 - 1e-12)), len(base))
+    return -np.expm1(clean + np.log1p(-base))
 
 
 def fit(sample: pa.Table, steps: int = 200, decay: float = 0.3) -> ToxicityModel:
@@ -93,7 +129,7 @@ def fit(sample: pa.Table, steps: int = 200, decay: float = 0.3) -> ToxicityModel
 
     Features are kept if their presence in documents speaks for the positive label by a
     likelihood ratio of ``EVIDENCE``.  Without any labelled document or any
-    such feature the model gives every sentence the same small score.
+    such feature the model gives every document the same small score.
     """
     buckets = 1 << BUCKET_BITS
     parts = [(part, np.asarray(part.column("label")) > 0)
@@ -111,7 +147,7 @@ def fit(sample: pa.Table, steps: int = 200, decay: float = 0.3) -> ToxicityModel
     negatives = sample.num_rows - positives
     slots = np.zeros(buckets, dtype=np.int32)
     if not positives or not negatives:
-        return ToxicityModel(slots, np.zeros(0), -8.0)
+        return ToxicityModel(slots, np.zeros(0), -8.0, -8.0)
     without, having = seen + 0.5
     share = positives / (positives + negatives)
     both = without + having
@@ -120,34 +156,37 @@ def fit(sample: pa.Table, steps: int = 200, decay: float = 0.3) -> ToxicityModel
     chosen = np.flatnonzero((evidence > EVIDENCE) & (seen[1] >= MIN_POSITIVES)
                             & (having / positives > without / negatives))
     slots[chosen] = np.arange(1, len(chosen) + 1)
-    model = ToxicityModel(slots, np.zeros(len(chosen)), -5.0)
+    model = ToxicityModel(slots, np.zeros(len(chosen)), -5.0, -5.0)
 
     labels, owners, at, features = [], [], [], []
     documents = count = 0
     for part, label in parts:
         found = sentences(*text_bytes(part.column("text")))
         sentence, feature = model.hits(found)
+        hit = distinct(sentence)
         labels.append(label)
-        owners.append(found.document + documents)
-        at.append(sentence + count)
+        owners.append(found.document[hit] + documents)
+        at.append(np.searchsorted(hit, sentence) + count)
         features.append(feature)
         documents += len(label)
-        count += len(found.document)
+        count += len(hit)
     y, owner = np.concatenate(labels).astype(float), np.concatenate(owners)
     sentence, feature = np.concatenate(at), np.concatenate(features)
-    mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+    mean, square = np.zeros(len(chosen) + 2), np.zeros(len(chosen) + 2)
     for step in range(1, steps + 1):
         margin = model.bias + np.bincount(sentence, model.weights[feature], count)
-        score = 1 / (1 + np.exp(-margin))
-        whole = noisy_or(owner, score, documents)
-        slope = ((whole - y) / np.maximum(whole, 1e-6))[owner] * score
-        gradient = np.append(np.bincount(feature, slope[sentence], len(chosen))
-                             + decay * model.weights, slope.sum())
+        score, base = sigmoid(margin), sigmoid(model.base)
+        whole = noisy_or(owner, score, np.full(documents, base))
+        error = (whole - y) / np.maximum(whole, 1e-6)
+        slope = error[owner] * score
+        gradient = np.concatenate([np.bincount(feature, slope[sentence], len(chosen))
+                                   + decay * model.weights, [slope.sum(), error.sum() * base]])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         move = 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-        model.weights -= move[:-1]
-        model.bias -= move[-1]
+        model.weights -= move[:-2]
+        model.bias -= move[-2]
+        model.base -= move[-1]
     return model
 
 
@@ -165,7 +204,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         for i in np.flatnonzero(scores >= threshold):
             span = data[found.starts[i]:found.ends[i]]
             offending[found.document[i]].append(span.tobytes().decode("utf-8", "replace"))
-        whole = noisy_or(found.document, scores, len(batch))
+        whole = model.document_scores(found, scores, len(batch), threshold)
         return pa.record_batch([batch.column("doc_id"), pa.array(whole),
                                 pa.array(offending, pa.list_(pa.string()))],
                                ["doc_id", "score", "offending"])

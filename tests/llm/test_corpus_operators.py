@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,22 @@ def test_classifiers_are_right_on_held_out_rows(spark, data_dir, job, label, lea
     assert right >= least
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    # Made-up texts; "grobian" stands in for an insult.
+    def text(i, n):
+        return " ".join(f"word{(i * 31 + k) % 89} goes with word{(i + k * k) % 97}." for k in range(n))
+
+    sample = pa.table({"text": [text(i, 20) + " You grobian." * (i % 8 == 0) for i in range(400)],
+                       "label": [float(i % 8 == 0) for i in range(400)]})
+    long = text(1, 150_000)
+    assert len(long) > 3_000_000
+    texts = spark.createDataFrame([(0, long), (1, long + " You grobian."), (2, "")], "doc_id long, text string")
+    clean, toxic, empty = rows(toxicity.score_toxicity(texts, toxicity.fit(sample)))
+    assert clean["score"] < 0.1 and not clean["offending"]
+    assert toxic["score"] > 0.5 and toxic["offending"] == ["You grobian."]
+    assert empty["score"] == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert near_duplicates.group_near_duplicates(none).count() == 0
