@@ -79,16 +79,31 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def record_summary(spark: SparkSession, path: str) -> DataFrame:
     """Type, reference and full payload's size and SHA-1 digest of every record in an archive.
 
-    Sizes and digests are taken from the stored payloads, once for each, before the join.
+    All of it is read from the rebuilt records; a revisit takes size and digest from the record it
+    refers to.  What is read is written to the shared work folder, so records are rebuilt once.
     """
-    payloads = read_payloads(spark, path).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"))
-    headers = spark.read.parquet(f"{path}/headers").select(
-        "page_id", "digest", F.regexp_extract("header", "WARC-Type: (\\w+)", 1).alias("record_type"),
-        "refers_to")
-    return headers.join(payloads, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    parts = F.split(F.col("record").cast("string"), "\\r\\n\\r\\n", 3)
+    block = F.get("parts", F.lit(2)).cast("binary")
+    described = (read_records(spark, path).select("page_id", parts.alias("parts"))
+                 .select("page_id", F.get("parts", F.lit(0)).alias("header"),
+                         block.substr(F.lit(1), F.octet_length(block) - 4).alias("payload"))
+                 .select("page_id", *[F.regexp_extract("header", f"\\r\\n{field}: ([^\\r]+)", 1).alias(name)
+                                      for field, name in (("WARC-Type", "record_type"), ("WARC-Record-ID", "record_id"),
+                                                          ("WARC-Refers-To", "refers_id"))],
+                         F.octet_length("payload").cast("long").alias("payload_bytes"),
+                         F.sha1("payload").alias("payload_digest")))
+    summary = work_dir(spark, "record_summary", fresh=True)
+    described.write.parquet(summary)
+    records = spark.read.parquet(summary)
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    full = records.where("record_type = 'response'")
+    named = full.groupBy(F.col("record_id").alias("refers_id")).agg(
+        F.first("page_id").alias("refers_to"), F.first("payload_bytes").alias("payload_bytes"),
+        F.first("payload_digest").alias("payload_digest"))
+    revisits = (records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+                .join(named, "refers_id", "left"))
+    return full.select(*columns, F.lit(None).cast(records.schema["page_id"].dataType).alias("refers_to")).unionAll(
+        revisits.select(*columns, "refers_to"))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

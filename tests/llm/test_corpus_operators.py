@@ -175,6 +175,22 @@ def test_archive_gives_records_back(spark):
         assert int(re.search(rb"\r\nContent-Length: (\d+)$", head)[1]) == len(block) - 4
 
 
+def test_archive_summary_is_read_from_the_records(spark, monkeypatch):
+    html = {1: "é\r\n\r\n" * 300, 2: "é\r\n\r\n" * 300, 3: None, 4: "\r\n\r\n"}
+    path = repeated_passages.work_dir(spark, "test_summary", fresh=True)
+    pages = [*html.items(), (2, html[2]), (None, html[2])]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id bigint, html string")
+                              .withColumn("url", F.lit("u")), path)
+    rebuilt, read_records = [], web_archive.read_records
+    monkeypatch.setattr(web_archive, "read_records", lambda *a: rebuilt.append(a) or read_records(*a))
+    found = web_archive.record_summary(spark, path).collect()
+    assert len(found) == len(pages) and rebuilt
+    for r in found:
+        payload = (html[r.page_id or 2] or "").encode()
+        assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
+        assert (r.record_type, r.refers_to) == (("revisit", 2) if r.page_id == 1 else ("response", None))
+
+
 def test_mixer_counts_equal_brute_force(docs):
     found = rows(context_mixing.score_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"])))
     known = [w for i, t in enumerate(TEXTS) if context_mixing.is_training(i) for w in [*words((t or "").lower()), None]]
