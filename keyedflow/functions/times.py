@@ -44,6 +44,21 @@ def epoch_seconds_to_ts(seconds: Column | str) -> Column:
     return F.timestamp_seconds(_col(seconds))
 
 
+# The first and last microsecond a timestamp can hold.
+MIN_MICROS, MAX_MICROS = -(1 << 63), (1 << 63) - 1
+
+
+def minus_micros(us: Column | str, less: Column | int) -> Column:
+    """``us - less`` in microseconds, or the earliest time where that would be before it."""
+    return F.coalesce(F.try_subtract(_col(us), less if isinstance(less, Column) else F.lit(less)),
+                      F.when(_col(us).isNotNull(), F.lit(MIN_MICROS)))
+
+
+def plus_micros(us: Column | str, more: int) -> Column:
+    """``us + more`` in microseconds, or the latest time where that would be past it."""
+    return F.coalesce(F.try_add(_col(us), F.lit(more)), F.when(_col(us).isNotNull(), F.lit(MAX_MICROS)))
+
+
 def window_start(ts: Column | str, size_seconds: int) -> Column:
     """Start of the epoch-aligned window of ``size_seconds`` that holds ``ts``.
 
@@ -52,4 +67,9 @@ def window_start(ts: Column | str, size_seconds: int) -> Column:
     """
     size_us = int(size_seconds * 1_000_000)
     micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(size_us)))
+    return F.timestamp_micros(minus_micros(micros, F.pmod(micros, F.lit(size_us))))
+
+
+def window_end_micros(ts: Column | str, size_seconds: int) -> Column:
+    """End of the window that holds ``ts``, in epoch microseconds."""
+    return plus_micros(F.unix_micros(window_start(ts, size_seconds)), int(size_seconds * 1_000_000))

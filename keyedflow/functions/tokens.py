@@ -29,7 +29,7 @@ def decode_utf8(raw: Column | str) -> Column:
 
 
 def split_fields(text: Column | str, separator: str) -> Column:
-    """Split at a literal separator, keeping every field (trailing empties too)."""
+    """Split at a one-character separator; empty fields at the end don't count, others do."""
     text = F.col(text) if isinstance(text, str) else text
-    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in separator)
-    return F.split(text, pattern, -1)
+    pattern = "\\" + separator if not separator.isalnum() else separator
+    return F.split(F.rtrim(text, F.lit(separator)), pattern, -1)

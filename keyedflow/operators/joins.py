@@ -9,7 +9,7 @@ the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.times import window_start
@@ -63,3 +63,33 @@ def pair_counts(left: DataFrame, right: DataFrame, size_seconds: int = 2, bucket
         F.sum(F.coalesce("_l", F.lit(0))).cast("bigint").alias("left_rows"),
         F.sum(F.coalesce("_r", F.lit(0))).cast("bigint").alias("right_rows"),
         F.sum(F.coalesce("_l", F.lit(0)) * F.coalesce("_r", F.lit(0))).cast("bigint").alias("pairs"))
+
+
+def next_match(left: DataFrame, right: DataFrame, within_seconds: int, key: str = "key", ts: str = "ts",
+               ident: str = "seq") -> DataFrame:
+    """Each left row with the first right row of its key from its own time to ``within_seconds`` later.
+
+    Of right rows at the same time the one with the smallest ``ident`` counts.  Output: <key>, left_<ident>, left_ts,
+    right_<ident>, right_ts, the last two null without a match.  A right row may match many left ones.
+
+    Time is cut into cells as wide as the search, and right rows are also put into the cell before
+    theirs.  One pass over a cell, latest first, then finds every match in it: no pairs are built, and
+    the rows of a hot key are spread over its cells.
+    """
+    within_us = int(within_seconds * 1_000_000)
+    us = F.unix_micros(ts)
+    cell = F.floor(us / F.lit(within_us)).cast("bigint")
+    firsts = right.groupBy(key, us.alias("_us")).agg(F.min(ident).alias("_id")).select(
+        key, "_us", "_id", F.explode(F.array(*[
+            (F.floor(F.col("_us") / F.lit(within_us)) - back).cast("bigint") for back in (0, 1)])).alias("_cell"))
+    rows = left.select(key, us.alias("_us"), F.col(ident).alias("_left"), cell.alias("_cell"), F.lit(True).alias("_is_left"),
+                       F.lit(None).cast("struct<us:bigint,id:bigint>").alias("_right"))
+    rows = rows.unionByName(firsts.select(
+        key, "_us", F.lit(None).cast(left.schema[ident].dataType).alias("_left"), "_cell", F.lit(False).alias("_is_left"),
+        F.struct(F.col("_us").alias("us"), F.col("_id").alias("id")).alias("_right")))
+    latest_first = Window.partitionBy(key, "_cell").orderBy(F.col("_us").desc(), "_is_left").rowsBetween(
+        Window.unboundedPreceding, 0)
+    found = rows.withColumn("_next", F.last("_right", ignorenulls=True).over(latest_first)).where("_is_left")
+    match = F.when(F.col("_next.us") - F.col("_us") <= within_us, F.col("_next"))
+    return found.select(key, F.col("_left").alias(f"left_{ident}"), F.timestamp_micros("_us").alias("left_ts"),
+                        match["id"].alias(f"right_{ident}"), F.timestamp_micros(match["us"]).alias("right_ts"))

@@ -1,7 +1,7 @@
 """Per-key running state in batch form: counters, resetting counters and heartbeats.
 
 These compute, from a whole table, exactly what the keyed stream
-processors in ``keyedflow.streaming.processors`` emit row by row.  Keys
+handlers in ``keyedflow.streaming.carried`` write micro-batch by micro-batch.  Keys
 such as ``value % 2`` have only a few values, so every running value is a
 chunked prefix (see ``keyedflow.operators.scan``) rather than a window over
 one key's rows.
@@ -56,15 +56,26 @@ def resetting_count(rows: DataFrame, period_seconds: float = 10, key: str = "key
     return counted.withColumn("cnt", F.col("cnt").cast("bigint")).drop("_first_us")
 
 
+def tick_numbers(spans: DataFrame, first: str, last: str, out: str) -> DataFrame:
+    """Each row of ``spans`` once for every number ``out`` from its ``first`` to its ``last``.
+
+    Numbers are made in blocks of at most ``_TICKS_PER_ROW``, which are spread over tasks.
+    """
+    more = F.floor((F.col(last) - F.col(first)) / _TICKS_PER_ROW).cast("bigint")
+    blocks = spans.where(F.col(last) >= F.col(first)).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), more))).repartition("_block", first, last)
+    lo = F.col(first) + F.col("_block") * _TICKS_PER_ROW
+    hi = F.least(F.col(last), lo + (_TICKS_PER_ROW - 1))
+    return blocks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_block")
+
+
 def heartbeat_counts(rows: DataFrame, interval_seconds: float = 2, key: str = "key",
                      ts: str = "ts") -> DataFrame:
     """Ticks every interval from each key's first row, with rows since the previous tick.
 
     A tick at ``t`` counts rows in ``[t - interval, t)``; ticks run from
     ``first + interval`` to the first tick after the key's last row, zeros
-    included.  Rows are counted per tick first; the idle ticks are then
-    generated per key in ranges of at most ``_TICKS_PER_ROW`` ticks, so a long
-    idle stretch never becomes one huge array.
+    included.  Rows are counted per tick first, then the idle ticks are added.
     """
     interval_us = int(interval_seconds * 1_000_000)
     spans = key_first_times(rows, key, ts)
@@ -73,15 +84,8 @@ def heartbeat_counts(rows: DataFrame, interval_seconds: float = 2, key: str = "k
     counted = with_first.groupBy(key, tick_no.cast("bigint").alias("_k")).agg(
         F.count(F.lit(1)).alias("cnt"))
     last_k = F.floor((F.col("_last_us") - F.col("_first_us")) / F.lit(interval_us)) + 1
-    ranges = spans.select(key, "_first_us", last_k.cast("bigint").alias("_last_k"))
-    blocks = ranges.select(key, "_first_us", "_last_k", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.floor((F.col("_last_k") - 1) / _TICKS_PER_ROW).cast("bigint")))
-        .alias("_block"))
-    # Spread the blocks of one long-lived key over tasks before expanding them.
-    blocks = blocks.repartition(key, "_block")
-    lo = F.col("_block") * _TICKS_PER_ROW + 1
-    hi = F.least(F.col("_last_k"), (F.col("_block") + 1) * _TICKS_PER_ROW)
-    ticks = blocks.select(key, "_first_us", F.explode(F.sequence(lo, hi)).alias("_k"))
+    ranges = spans.select(key, "_first_us", F.lit(1).cast("bigint").alias("_one"), last_k.cast("bigint").alias("_last"))
+    ticks = tick_numbers(ranges, "_one", "_last", "_k")
     joined = ticks.join(counted, [key, "_k"], "left")
     return joined.select(
         key, F.timestamp_micros(F.col("_first_us") + F.col("_k") * F.lit(interval_us)).alias("tick"),

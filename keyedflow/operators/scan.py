@@ -98,6 +98,12 @@ def running_many(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return joined.drop(*helpers)
 
 
+def _apart(us: Column, before: Column, gap_us: int) -> Column:
+    """Whether a time is more than the gap after the one before it, or has none before it."""
+    # The difference of two far times may not fit a bigint; it is null then.
+    return F.coalesce(F.try_subtract(us, before) > gap_us, F.lit(True))
+
+
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
              chunk: Column | str, out: str = "session_start") -> DataFrame:
     """Add ``out``: the start of the row's session per ``keys`` ordered by ``ts``.
@@ -119,7 +125,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     ordered = Window.partitionBy(*part).orderBy("_us")
     prev = F.lag("_us").over(ordered)
     # A start inside the chunk, or the chunk's first row (resolved below).
-    flagged = base.withColumn("_start_us", F.when(prev.isNull() | (F.col("_us") - prev > gap_us),
+    flagged = base.withColumn("_start_us", F.when(_apart(F.col("_us"), prev, gap_us),
                                                   F.col("_us")))
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     local = flagged.withColumn("_local_start", F.max("_start_us").over(upto))
@@ -130,7 +136,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
         Window.unboundedPreceding, -1)
     summary = summary.withColumn("_prev_last", F.max("_last").over(earlier))
     summary = summary.withColumn(
-        "_first_real", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_us))
+        "_first_real", _apart(F.col("_first"), F.col("_prev_last"), gap_us))
     # Latest true session start inside each chunk, if any.
     summary = summary.withColumn(
         "_real_start", F.when((F.col("_last_start") > F.col("_first")) | F.col("_first_real"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.ingest import (
@@ -12,7 +14,15 @@ from keyedflow.operators.ingest import (
     split_event_lines,
     well_formed_events,
 )
-from keyedflow.operators.windows import per_minute_ratio, type_counts, with_watermark_check
+from keyedflow.operators.windows import (
+    corrected_counts,
+    late_corrections,
+    per_minute_ratio,
+    rollup,
+    time_of_peak,
+    type_counts,
+    with_watermark_check,
+)
 from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table
 
@@ -92,6 +102,29 @@ def on_time_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return type_counts(checked.where(~F.col("late")), WINDOW_SECONDS)
 
 
+def event_count_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections of the published 2 s counts for events that came after their window had closed.
+
+    The published counts, the corrections and the corrected counts are written to the shared work
+    folder; the corrections are returned.
+    """
+    path = work_dir(spark, "event_counts", fresh=True)
+    checked = with_watermark_check(_events(spark, folder), DISORDER_SECONDS, WINDOW_SECONDS)
+    type_counts(checked.where(~F.col("late")), WINDOW_SECONDS).write.parquet(f"{path}/published")
+    published = spark.read.parquet(f"{path}/published")
+    late_corrections(published, checked.where("late"), WINDOW_SECONDS).write.parquet(f"{path}/corrections")
+    corrections = spark.read.parquet(f"{path}/corrections")
+    corrected_counts(published, corrections).write.parquet(f"{path}/corrected")
+    return corrections
+
+
+def event_value_rollup(spark: SparkSession, folder: str, aggregates: Sequence[Column] | None = None) -> DataFrame:
+    """Event values per type and hour; by default rows, sum, least and largest value, and the time of the latter."""
+    return rollup(read_table(spark, folder, "events"), aggregates or [
+        F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"), F.min("value").alias("value_min"),
+        F.max("value").alias("value_max"), time_of_peak("value").alias("peak_ts")])
+
+
 def late_event_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per type: rows counted, rows dropped as late, and the dropped share."""
     checked = with_watermark_check(_events(spark, folder), DISORDER_SECONDS, WINDOW_SECONDS)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import cogroup_line, join_pair_line
-from keyedflow.functions.times import epoch_millis
+from keyedflow.functions.times import epoch_millis, plus_micros
 from keyedflow.operators.ingest import malformed_marks, parse_marks, well_formed_marks
-from keyedflow.operators.joins import pair_counts, window_cogroup, window_join
+from keyedflow.operators.joins import next_match, pair_counts, window_cogroup, window_join
 from keyedflow.operators.scan import sessions, time_chunk
 from keyedflow.operators.sketches import quantile_summary
 from keyedflow.operators.windows import with_watermark_check
@@ -18,6 +18,7 @@ from keyedflow.sources.tables import read_table
 WINDOW_SECONDS = 2
 DISORDER_SECONDS = 1
 SESSION_GAP_SECONDS = 5
+RESPONSE_SECONDS = 5
 
 
 def marks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -49,6 +50,14 @@ def windowed_mark_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     return window_cogroup(left, right, WINDOW_SECONDS)
 
 
+def mark_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """For each left mark the first right mark of its key within 5 s, and the wait in seconds."""
+    left, right = marks(spark, folder)
+    found = next_match(left, right, RESPONSE_SECONDS)
+    wait = F.unix_seconds("right_ts") - F.unix_seconds("left_ts")
+    return found.select("left_seq", "key", "left_ts", "right_seq", "right_ts", wait.alias("wait_seconds"))
+
+
 def join_pair_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each join pair as ``(key,left_ms)-(key,right_ms)``."""
     pairs = windowed_mark_join(spark, folder)
@@ -84,7 +93,7 @@ def mark_response_sessions(spark: SparkSession, folder: str, chunk_seconds: int
         F.count(F.when(F.col("side") == "left", 1)).alias("left_rows"),
         F.count(F.when(F.col("side") == "right", 1)).alias("right_rows"))
     return out.select("key", "session_start",
-                      F.timestamp_micros(F.unix_micros("_last") + F.lit(SESSION_GAP_SECONDS * 1_000_000))
+                      F.timestamp_micros(plus_micros(F.unix_micros("_last"), SESSION_GAP_SECONDS * 1_000_000))
                       .alias("session_end"), "left_rows", "right_rows")
 
 
@@ -114,6 +123,16 @@ FROM l JOIN r ON l.key = r.key
    = time_bucket(INTERVAL 2 SECOND, r.ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')
 """
 
+MARK_RESPONSE_TIMES_SQL = f"""
+WITH l AS ({_marks_sql('left_marks')}), r AS ({_marks_sql('right_marks')}),
+firsts AS (SELECT key, ts, min(seq) AS seq FROM r GROUP BY 1, 2)
+SELECT l.seq AS left_seq, l.key, l.ts AS left_ts,
+       CASE WHEN f.ts <= l.ts + INTERVAL 5 SECOND THEN f.seq END AS right_seq,
+       CASE WHEN f.ts <= l.ts + INTERVAL 5 SECOND THEN f.ts END AS right_ts,
+       CASE WHEN f.ts <= l.ts + INTERVAL 5 SECOND THEN (epoch(f.ts) - epoch(l.ts))::BIGINT END AS wait_seconds
+FROM l ASOF LEFT JOIN firsts f ON l.key = f.key AND l.ts <= f.ts
+"""
+
 MARK_PAIR_COUNTS_SQL = f"""
 WITH l AS ({_marks_sql('left_marks')}), r AS ({_marks_sql('right_marks')}),
 lw AS (SELECT key, time_bucket(INTERVAL 2 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') w, count(*) n FROM l GROUP BY 1, 2),
@@ -152,8 +171,8 @@ def mark_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for side in ("left", "right"):
         parsed = parse_marks(read_table(spark, folder, f"{side}_marks"), side).where("ok")
-        rows.append(parsed.select("side", ((F.unix_micros("arrival_ts") - F.unix_micros("ts"))
-                                           / F.lit(1_000_000.0)).alias("lag")))
+        lag_us = F.try_subtract(F.unix_micros("arrival_ts").cast("decimal(20,0)"), F.unix_micros("ts"))
+        rows.append(parsed.select("side", (lag_us.cast("double") / F.lit(1_000_000.0)).alias("lag")))
     lags = rows[0].unionByName(rows[1])
     out = quantile_summary(lags, ["side"], "lag", [0.5, 0.9, 0.99])
     return out.select("side", "n", F.col("quantiles")[0].alias("p50"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from keyedflow.sources.files import on_day, read_lines, read_numbered_lines, rel
 from keyedflow.sources.tables import read_table
 
 DAY = "20240305"
+TREND_DAYS = ("20240304", "20240305", "20240306")
 LANDING_ROOT = "/landing/logs"
 
 # Tokens of a text under the space-split rules, in DuckDB's dialect.
@@ -109,3 +112,26 @@ FROM (SELECT path, unnest({TOKENS_SQL.format(c='value')}) AS word FROM file_line
       WHERE strpos(substr(path, length('/landing/logs') + 1), '20240305') > 0)
 GROUP BY word
 """
+
+
+def daily_word_trends(spark: SparkSession, folder: str, days: Sequence[str] = TREND_DAYS) -> DataFrame:
+    """Each word's count and share of all tokens on a day and on the day before, for all ``days`` but the first.
+
+    A day's lines are those of files whose path names it.
+    """
+    named = F.filter(F.array(*map(F.lit, days)), lambda day: F.contains(F.col("path"), day))
+    lines = read_table(spark, folder, "file_lines").select("value", F.explode(named).alias("day"))
+    counts = word_occurrences(lines, "value", keep=["day"]).groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    later = F.create_map(*[F.lit(d) for pair in zip(days, days[1:]) for d in pair])
+    # Every count is one of its own day and the earlier one of the next.
+    none = F.lit(0).cast("bigint")
+    sides = counts.select("word", F.explode(F.array(
+        F.struct(F.col("day"), F.col("n").alias("cnt"), none.alias("prev_cnt")),
+        F.struct(F.try_element_at(later, F.col("day")).alias("day"), none.alias("cnt"), F.col("n").alias("prev_cnt"))
+    )).alias("side")).select("word", "side.*").where(F.col("day").isin(*days[1:]))
+    trends = sides.groupBy("day", "word").agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+    totals = trends.groupBy("day").agg(F.sum("cnt").alias("_all"), F.sum("prev_cnt").alias("_prev_all"))
+    return trends.join(totals, "day").select(
+        "day", "word", "cnt", "prev_cnt",
+        *[F.when(F.col(total) > 0, F.col(part) / F.col(total)).alias(name) for part, total, name in (
+            ("cnt", "_all", "share"), ("prev_cnt", "_prev_all", "prev_share"))])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 
@@ -33,6 +34,13 @@ def discard(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
-def discard_stream(df: DataFrame) -> DataStreamWriter:
-    """A streaming writer that processes every micro-batch and keeps nothing."""
-    return df.writeStream.format("noop")
+class Discarded:
+    """``foreachBatch`` handler that computes every row of a stream, keeps none and counts them."""
+
+    def __init__(self) -> None:
+        self.batches = self.rows = 0
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        discard(batch.observe(seen, F.count(F.lit(1)).alias("rows")))
+        self.batches, self.rows = self.batches + 1, self.rows + seen.get["rows"]

@@ -21,6 +21,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("timestampType", T.IntegerType()),
     ]),
+    # The queue's index of its records in the order they were appended.
+    "topic_appends": T.StructType([
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("appended_ts", T.TimestampType()),
+    ]),
     # Raw event-log lines: "<event_type>|<yyyy-MM-dd HH:mm:ss>[|extra...]".
     "event_lines": T.StructType([
         T.StructField("seq", T.LongType()),

@@ -18,23 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
-from keyedflow.functions.times import format_log_time, window_start
+from keyedflow.functions.times import format_log_time, minus_micros, window_end_micros, window_start
 from keyedflow.operators.ingest import parse_event_lines, parse_marks
+from keyedflow.operators.joins import window_cogroup
+from keyedflow.operators.keyed import SEQ_CHUNK_ROWS
+from keyedflow.operators.scan import seq_chunk, time_chunk
 from keyedflow.operators.windows import with_watermark_check
-from keyedflow.operators.words import word_occurrences
+from keyedflow.operators.words import windowed_counts, word_occurrences
 from keyedflow.session import use_rocksdb_state
-from keyedflow.streaming.processors import (
-    CUMULATIVE_OUTPUT,
-    HEARTBEAT_OUTPUT,
-    RESETTING_OUTPUT,
-    RETRACT_OUTPUT,
-    RUNNING_OUTPUT,
-    CumulativeTotals,
-    Heartbeat,
-    ResettingCount,
-    RetractChangelog,
-    RunningCount,
-)
+from keyedflow.streaming.batches import Slots, write_batch
+from keyedflow.streaming.carried import Heartbeats, ResettingCounts, RunningTotals
+from keyedflow.streaming.processors import RETRACT_OUTPUT, RetractChangelog
 
 # ---------------------------------------------------------------- running
 
@@ -51,7 +45,7 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, available_now: bool =
     w = writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    query = _start(w, state_partitions)
+    query = start_query(w, state_partitions)
     if available_now:
         query.awaitTermination(timeout_seconds)
     else:
@@ -62,7 +56,8 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, available_now: bool =
     return query
 
 
-def _start(writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query, with so many state partitions if given, and leave the session's setting as it was."""
     if state_partitions is None:
         return writer.start()
     spark = SparkSession.getActiveSession()
@@ -88,74 +83,6 @@ def run_with_restart(start: Callable[[], StreamingQuery], attempts: int = 2) ->
     raise last
 
 
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out}/batch_id={batch_id}"
-
-
-def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder, replacing a replay's earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
-
-
-class Slots:
-    """Two folders that take turns holding a ``foreachBatch`` handler's state.
-
-    Batch ``b`` reads the slot stamped with the newest batch before ``b`` and
-    rewrites the other one, then stamps it with ``b``.  A replay of ``b`` after
-    a failure therefore reads exactly what the first attempt read, and the
-    state never takes more than two copies of storage.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def _fs(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def _stamp(self, spark: SparkSession, slot: int) -> int | None:
-        fs, path = self._fs(spark, f"{self.root}/slot-{slot}.batch")
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        try:
-            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        value = int(text.strip())
-        return value if value >= 0 else None
-
-    def _write_stamp(self, spark: SparkSession, slot: int, batch_id: int) -> None:
-        fs, path = self._fs(spark, f"{self.root}/slot-{slot}.batch")
-        out = fs.create(path, True)
-        try:
-            out.write(bytearray(str(batch_id).encode()))
-        finally:
-            out.close()
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> tuple[int, str] | None:
-        """(batch, folder) of the newest state written by a batch before ``batch_id``."""
-        held = [(self._stamp(spark, slot), slot) for slot in (0, 1)]
-        held = [(b, slot) for b, slot in held if b is not None and b < batch_id]
-        if not held:
-            return None
-        b, slot = max(held)
-        return b, f"{self.root}/slot-{slot}"
-
-    def latest(self, spark: SparkSession) -> str | None:
-        found = self.latest_before(spark, 1 << 62)
-        return None if found is None else found[1]
-
-    def write(self, spark: SparkSession, batch_id: int, df: DataFrame) -> None:
-        """Write ``df`` as the state after ``batch_id`` into the slot not read by it."""
-        found = self.latest_before(spark, batch_id)
-        slot = 0 if found is None or found[1].endswith("slot-1") else 1
-        self._write_stamp(spark, slot, -1)
-        df.write.mode("overwrite").parquet(f"{self.root}/slot-{slot}")
-        self._write_stamp(spark, slot, batch_id)
-
-
 # ------------------------------------------------------- continuous counts
 
 
@@ -247,9 +174,8 @@ class ExactWindowCounts:
         if high is None:
             closed_expr = F.lit(False)
         else:
-            wm_us = high - int(self.delay * 1_000_000)
-            end_us = F.unix_micros("_start") + F.lit(self.size * 1_000_000)
-            closed_expr = end_us - F.lit(1000) <= F.lit(wm_us)
+            passed = minus_micros(F.lit(high), int(self.delay * 1_000_000))
+            closed_expr = window_end_micros("_start", self.size) - F.lit(1000) <= passed
         flagged = counted.withColumn("_closed", closed_expr).cache()
         final = flagged.where("_closed").select(format_log_time("_start").alias("window_start"),
                                                self.key, F.col("cnt").cast("bigint").alias("cnt"))
@@ -318,29 +244,23 @@ def read_batches(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ keyed totals
 
 
-def cumulative_totals_stream(occurrences: DataFrame, size: str = "5 seconds",
-                             delay: str | None = None, ts: str = "ts") -> DataFrame:
-    """Per word: each closed window's running all-time total (window_start_ms, word, total).
+def cumulative_totals_stream(occurrences: DataFrame, out: str, state: str, size: str = "5 seconds",
+                             delay: str | None = None, ts: str = "ts") -> DataStreamWriter:
+    """Per word: each closed window's count ``cnt`` and running all-time ``total``.
 
-    Windows close when the watermark passes them; the keyed processor then
-    adds each closed window's count to the word's checkpointed total.  Give
-    ``delay`` unless the input already carries a watermark on ``ts``.
+    Windows close when the watermark passes them; each is written once, with its ``window_start``.
+    Give ``delay`` unless the input already carries a watermark on ``ts``.
     """
-    use_rocksdb_state(occurrences.sparkSession)
     marked = occurrences.withWatermark(ts, delay) if delay else occurrences
-    counted = (marked
-               .groupBy(F.window(ts, size).alias("win"), "word")
-               .agg(F.count(F.lit(1)).alias("cnt"))
-               .select(F.col("win.start").alias("window_start"), "word", "cnt"))
-    return counted.groupBy("word").transformWithStateInPandas(
-        CumulativeTotals(), CUMULATIVE_OUTPUT, "Append", "None")
+    counted = windowed_counts(marked, size, ts=ts).drop("window_end")
+    handler = RunningTotals(out, state, "word", "window_start", time_chunk("window_start", 86_400), "cnt")
+    return counted.writeStream.outputMode("append").foreachBatch(handler)
 
 
-def running_count_stream(rows: DataFrame, key: str = "key") -> DataFrame:
-    """Per key: each row's running count in ``seq`` order, from checkpointed counters."""
-    use_rocksdb_state(rows.sparkSession)
-    return rows.select("seq", key).groupBy(key).transformWithStateInPandas(
-        RunningCount(), RUNNING_OUTPUT, "Append", "None")
+def running_count_stream(rows: DataFrame, out: str, state: str, key: str = "key") -> DataStreamWriter:
+    """Per key: each row's running count ``cnt`` in ``seq`` order."""
+    handler = RunningTotals(out, state, key, "seq", seq_chunk("seq", SEQ_CHUNK_ROWS), total="cnt")
+    return rows.select("seq", key).writeStream.foreachBatch(handler)
 
 
 def retract_changelog_stream(updates: DataFrame, key: str = "word", weight: str = "w") -> DataFrame:
@@ -363,22 +283,18 @@ def sql_sum_stream(updates: DataFrame, view: str = "word_updates_stream") -> Dat
     return updates.sparkSession.sql(WORD_SUM_QUERY.format(view=view))
 
 
-def resetting_count_stream(rows: DataFrame, period_seconds: float = 10, key: str = "key",
-                           delay: str = "10 seconds") -> DataFrame:
-    """Per key: running count cleared every period from the key's first row (event-time timers)."""
-    use_rocksdb_state(rows.sparkSession)
-    marked = rows.select("seq", "ts", "payload", key).withWatermark("ts", delay)
-    return marked.groupBy(key).transformWithStateInPandas(
-        ResettingCount(period_seconds), RESETTING_OUTPUT, "Append", "EventTime")
+def resetting_count_stream(rows: DataFrame, out: str, state: str, period_seconds: float = 10,
+                           key: str = "key") -> DataStreamWriter:
+    """Per key: running count cleared every period from the key's first row."""
+    handler = ResettingCounts(out, state, period_seconds, key)
+    return rows.select("seq", "ts", "payload", key).writeStream.foreachBatch(handler)
 
 
-def heartbeat_stream(rows: DataFrame, interval_seconds: float = 2, key: str = "key",
-                     delay: str = "10 seconds") -> DataFrame:
+def heartbeat_stream(rows: DataFrame, out: str, state: str, interval_seconds: float = 2,
+                     key: str = "key") -> tuple[DataStreamWriter, Heartbeats]:
     """Per key: ticks every interval from the first row with rows since the last tick, zeros too."""
-    use_rocksdb_state(rows.sparkSession)
-    marked = rows.select("ts", key).withWatermark("ts", delay)
-    return marked.groupBy(key).transformWithStateInPandas(
-        Heartbeat(interval_seconds), HEARTBEAT_OUTPUT, "Append", "EventTime")
+    handler = Heartbeats(out, state, interval_seconds, key)
+    return rows.select("ts", key).writeStream.foreachBatch(handler), handler
 
 
 def trim_idle_tail(ticks: DataFrame, key: str = "key") -> DataFrame:
@@ -387,18 +303,25 @@ def trim_idle_tail(ticks: DataFrame, key: str = "key") -> DataFrame:
     return ticks.join(last, key, "inner").where(F.col("tick") <= F.col("_last")).drop("_last")
 
 
-def window_sums_stream(rows: DataFrame, size: str = "1 second", delay: str | None = "2 hours",
-                       word: str = "word", weight: str = "w", ts: str = "ts") -> DataFrame:
-    """Sums of weights per tumbling window and word, final once the watermark passes.
+def window_sums_stream(rows: DataFrame, out: str, size_seconds: int = 1, word: str = "word",
+                       weight: str = "w", ts: str = "ts") -> DataStreamWriter:
+    """Sums of weights per tumbling window and word, for rows that may come at any time.
 
-    Rows without a word or weight are set aside; Spark may apply that filter
-    before the watermark, so such rows do not move event time.
+    Each micro-batch writes what it adds to the windows it touches; ``read_window_sums`` adds that up.
+    So nothing is ever late, and no state grows with the windows seen.
     """
-    marked = rows.withWatermark(ts, delay) if delay else rows
-    valid = marked.where(F.col(word).isNotNull() & F.col(weight).isNotNull())
-    summed = (valid.groupBy(F.window(ts, size).alias("win"), word)
-              .agg(F.sum(weight).cast("bigint").alias("total")))
-    return summed.select(F.col("win.start").alias("window_start"), word, "total")
+    valid = rows.where(F.col(word).isNotNull() & F.col(weight).isNotNull()).select(
+        window_start(ts, size_seconds).alias("window_start"), F.col(word).alias("word"), F.col(weight).alias("w"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("window_start", "word").agg(F.sum("w").alias("total")), out, batch_id)
+
+    return valid.writeStream.foreachBatch(sink)
+
+
+def read_window_sums(spark: SparkSession, out: str) -> DataFrame:
+    """One row for each window and word that a ``window_sums_stream`` has written to ``out``."""
+    return spark.read.parquet(out).groupBy("window_start", "word").agg(F.sum("total").cast("bigint").alias("total"))
 
 
 # ------------------------------------------------------------------ upserts
@@ -487,6 +410,68 @@ def dated_tree_monitor(spark: SparkSession, root: str, day: str | None = None, p
 # -------------------------------------------------------------- mark joins
 
 
+class ExactPairedWindows:
+    """``foreachBatch`` handler: both mark logs joined or grouped per key and window.
+
+    ``combine`` is ``window_cogroup`` or ``window_join``.  Each log has its own watermark.
+
+    Takes rows of ``side`` (left or right), ``seq``, ``key`` and ``ts``.  A row is late by the largest earlier
+    time of its own log, less the disorder bound, row by row in ``seq`` order; so it does not matter
+    where micro-batches end.  A window is written once, when both logs have passed it.  Between
+    micro-batches the rows of open windows and each log's largest time are carried in a table.
+    """
+
+    def __init__(self, out: str, state: str, combine: Callable[[DataFrame, DataFrame, int], DataFrame] = window_cogroup,
+                 size_seconds: int = 2, delay_seconds: float = 1):
+        self.out, self.state, self.combine = out, Slots(state), combine
+        self.size, self.delay = size_seconds, delay_seconds
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        left, right = (rows.where(F.col("side") == side).drop("side", "high") for side in ("left", "right"))
+        return self.combine(left, right, self.size)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        found = self.state.latest_before(spark, batch_id)
+        held = spark.read.parquet(found[1]) if found else None
+        highs = {} if held is None else {r.side: r.high for r in held.where("high is not null").collect()}
+        before = F.coalesce(*[F.when(F.col("side") == side, F.lit(high)) for side, high in highs.items()],
+                            F.lit(None).cast("bigint"))
+        checked = with_watermark_check(batch, self.delay, self.size, keys=["side"], seen_before_us=before)
+        rows = checked.where(~F.col("late")).select("side", "seq", "key", "ts")
+        if held is not None:
+            rows = rows.unionByName(held.where("high is null").drop("high"))
+        for side, high in batch.groupBy("side").agg(F.max(F.unix_micros("ts"))).collect():
+            highs[side] = max(high, highs.get(side, high))
+        # A log that has not begun may still send rows for any window.
+        passed = minus_micros(F.lit(min(highs.values())), int(self.delay * 1_000_000)) if len(highs) == 2 else F.lit(None)
+        closed = F.coalesce(window_end_micros("ts", self.size) - 1000 <= passed, F.lit(False))
+        write_batch(self._combined(rows.where(closed)), self.out, batch_id)
+        marks = spark.createDataFrame(list(highs.items()), "side string, high long")
+        self.state.write(spark, batch_id, rows.where(~closed).unionByName(marks, allowMissingColumns=True))
+        batch.unpersist()
+
+    def flush(self, spark: SparkSession) -> None:
+        """End of input: write every window that is still open."""
+        folder = self.state.latest(spark)
+        if folder is not None:
+            rest = spark.read.parquet(folder).where("high is null")
+            self._combined(rest).write.mode("overwrite").parquet(f"{self.out}/batch_id=end")
+
+
+def paired_windows_stream(
+        left: DataFrame, right: DataFrame, out: str, state: str,
+        combine: Callable[[DataFrame, DataFrame, int], DataFrame] = window_cogroup, size_seconds: int = 2,
+        delay_seconds: float = 1) -> tuple[DataStreamWriter, ExactPairedWindows]:
+    """Co-groups (or the join) of two streams of marks, written as windows close.
+
+    The streams come from ``marks_stream`` without a delay.
+    """
+    handler = ExactPairedWindows(out, state, combine, size_seconds, delay_seconds)
+    return left.unionByName(right).writeStream.foreachBatch(handler), handler
+
+
 def marks_stream(lines: DataFrame, side: str, delay: str | None) -> DataFrame:
     """Well-formed marks of one streamed log, watermarked by ``delay`` when given."""
     parsed = parse_marks(lines, side).where("ok").select("side", "seq", "key", "ts")

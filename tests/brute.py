@@ -75,7 +75,7 @@ def event_rows(lines: pd.DataFrame):
         if value is None:
             out.append((r.seq, micros(r.arrival_ts), r.collector, value, None, None, "null"))
             continue
-        parts = value.split("|")
+        parts = value.rstrip("|").split("|")
         if len(parts) < 2:
             out.append((r.seq, micros(r.arrival_ts), r.collector, value, parts[0], None, "no_time"))
             continue
@@ -102,7 +102,7 @@ def parse_mark(value):
     if value is None:
         return None
     parts = value.split(" ")
-    if len(parts) < 2 or not re.fullmatch(r"-?[0-9]{1,13}", parts[1]):
+    if len(parts) < 2 or not re.fullmatch(r"-?[0-9]+", parts[1]):
         return None
     seconds = int(parts[1])
     if abs(seconds) > 9_223_372_036_854:

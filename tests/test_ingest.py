@@ -27,7 +27,7 @@ def test_windows_start_on_even_seconds_and_types_stay_as_written(spark):
     ("click|2024-03-04 24:00:00", "bad_time"), ("click|2024-03-04T00:00:00", "bad_time"),
     ("click|2024/03/04 00:00:00", "bad_time"), ("click|1709600000", "bad_time"),
     ("click|2024-03-04 00:00", "bad_time"), ("click| 2024-03-04 00:00:00", "bad_time"),
-    ("click|2024-03-04 00:00:00 ", "bad_time"), ("click|", "bad_time"), ("", "no_time"),
+    ("click|2024-03-04 00:00:00 ", "bad_time"), ("click|", "no_time"), ("click||", "no_time"), ("click||x", "bad_time"), ("", "no_time"), ("|", "no_time"),
     ("click|2024-03-04 00:00:00|u=1|ref=x", None), (" Click|2024-03-04 00:00:00", None),
 ])
 def test_malformed_reasons(spark, value, reason):
@@ -55,10 +55,12 @@ def test_marks_parse(spark):
 
 
 def test_marks_reject_line_ends_and_accept_leading_zeros(spark):
-    rows = ["a 101\r", "a 101\n", "a 000000000000000101", "a -007", "a 9223372036854"]
+    rows = ["a 101\r", "a 101\n", "a 000000000000000101", "a -007", "a 9223372036854", "a 9223372036855",
+            "a -9223372036854", "a 99999999999999999999"]
     df = spark.createDataFrame(list(enumerate(rows)), "seq long, value string")
     got = {r.seq: (r.ok, r.at) for r in parse_marks(df).withColumn("at", F.unix_seconds("ts")).drop("ts").collect()}
-    assert got == {0: (False, None), 1: (False, None), 2: (True, 101), 3: (True, -7), 4: (False, None)}
+    assert got == {0: (False, None), 1: (False, None), 2: (True, 101), 3: (True, -7),
+                   4: (True, 9223372036854), 5: (False, None), 6: (True, -9223372036854), 7: (False, None)}
 
 
 def test_render_round_trip(spark):

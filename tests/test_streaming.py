@@ -47,17 +47,14 @@ def test_cumulative_totals_resume_from_checkpoint(spark):
 
     def run():
         stream = parquet_stream(spark, feed.source, TIMED, files_per_batch=1)
-        totals = jobs.cumulative_totals_stream(stream.select("word", "ts"), "2 seconds", "1 second")
-        return jobs.run_to_end(totals.writeStream.format("parquet").option("path", feed.path("out")),
-                               feed.path("ckpt"))
+        totals = jobs.cumulative_totals_stream(stream.select("word", "ts"), feed.path("out"), feed.path("state"),
+                                               "2 seconds", "1 second")
+        jobs.run_to_end(totals, feed.path("ckpt"))
+        return sorted((secs(r.window_start), r.cnt, r.total) for r in jobs.read_batches(spark, feed.path("out")).collect())
 
-    run()
-    first = sorted((r.window_start_ms, r.total) for r in spark.read.parquet(feed.path("out")).collect())
-    assert first == [(100000, 2), (104000, 3)]
+    assert run() == [(100, 2, 2), (104, 1, 3)]
     feed.add(words([("a", 200)], start=4))
-    run()
-    got = sorted((r.window_start_ms, r.total) for r in spark.read.parquet(feed.path("out")).collect())
-    assert got == [(100000, 2), (104000, 3), (120000, 4)]
+    assert run() == [(100, 2, 2), (104, 1, 3), (120, 1, 4)]
 
 
 BURST = [(0, "exposure", 100), (1, "exposure", 101), (2, "click", 102), (3, "exposure", 103),
@@ -101,34 +98,44 @@ def numbers(rows):
 
 
 def test_keyed_counters_and_heartbeats(spark):
+    rows = [(0, 100, 3), (1, 101, 0), (2, 101, 3), (3, 106, 0), (4, 110, 3), (5, 111, 8)]
+    for split in ([6], [3, 2, 1], [1] * 6):
+        feed, at = Feed(), 0
+        for size in split:
+            feed.add(numbers(rows[at:at + size]))
+            at += size
+        keyed = parquet_stream(spark, feed.source, NUMBERS, files_per_batch=1).withColumn("key", parity_key("value"))
+
+        def written(name):
+            return jobs.read_batches(spark, feed.path(name)).collect()
+
+        jobs.run_to_end(jobs.running_count_stream(keyed, feed.path("rc"), feed.path("s1")), feed.path("c1"))
+        assert {r.seq: r.cnt for r in written("rc")} == {0: 1, 1: 1, 2: 2, 3: 2, 4: 3, 5: 3}
+
+        jobs.run_to_end(jobs.resetting_count_stream(keyed, feed.path("rs"), feed.path("s2"), 10), feed.path("c2"))
+        assert {r.seq: (r.cnt, secs(r.period_start)) for r in written("rs")} == {
+            0: (1, 100), 1: (1, 101), 2: (2, 100), 3: (2, 101), 4: (1, 110), 5: (1, 111)}
+
+        writer, handler = jobs.heartbeat_stream(keyed, feed.path("hb"), feed.path("s3"), 2)
+        jobs.run_to_end(writer, feed.path("c3"))
+        handler.flush(spark)
+        ticks = jobs.trim_idle_tail(jobs.read_batches(spark, feed.path("hb")))
+        assert sorted((r.key, secs(r.tick), r.cnt) for r in ticks.collect()) == [
+            (0, 103, 1), (0, 105, 0), (0, 107, 1), (0, 109, 0), (0, 111, 0), (0, 113, 1),
+            (1, 102, 2), (1, 104, 0), (1, 106, 0), (1, 108, 0), (1, 110, 0), (1, 112, 1)], split
+
+
+def test_no_increment_is_too_late_for_its_window(spark):
     feed = Feed()
-    feed.add(numbers([(0, 100, 3), (1, 101, 0), (2, 101, 3)]))
-    feed.add(numbers([(3, 106, 0), (4, 110, 3)]))
-    # A later row of another key moves event time past the last real tick.
-    feed.add(numbers([(5, 140, 8)]))
-    keyed = parquet_stream(spark, feed.source, NUMBERS, files_per_batch=1) \
-        .withColumn("key", parity_key("value"))
-
-    counted = jobs.running_count_stream(keyed)
-    jobs.run_to_end(counted.writeStream.format("parquet").option("path", feed.path("rc")), feed.path("c1"))
-    got = {r.seq: r.cnt for r in spark.read.parquet(feed.path("rc")).collect()}
-    assert got == {0: 1, 1: 1, 2: 2, 3: 2, 4: 3, 5: 3}
-
-    resets = jobs.resetting_count_stream(keyed, 10)
-    jobs.run_to_end(resets.writeStream.format("parquet").option("path", feed.path("rs")), feed.path("c2"))
-    got = {r.seq: (r.cnt, secs(r.period_start.replace(tzinfo=None)) if r.period_start.tzinfo else secs(r.period_start))
-           for r in spark.read.parquet(feed.path("rs")).collect()}
-    assert {k: v for k, v in got.items() if k < 5} == {0: (1, 100), 1: (1, 101), 2: (2, 100), 3: (2, 101),
-                                                       4: (1, 110)}
-
-    beats = jobs.heartbeat_stream(keyed, 2, delay="1 second")
-    jobs.run_to_end(beats.writeStream.format("parquet").option("path", feed.path("hb")), feed.path("c3"))
-    ticks = jobs.trim_idle_tail(spark.read.parquet(feed.path("hb")))
-    got = sorted((r.key, secs(r.tick), r.cnt) for r in ticks.where(F.col("key") != 0)
-                 .unionByName(ticks.where((F.col("key") == 0) & (F.col("tick") < F.lit(ts(120))))).collect())
-    assert [g for g in got if g[0] == 1] == [(1, 102, 2), (1, 104, 0), (1, 106, 0), (1, 108, 0),
-                                           (1, 110, 0), (1, 112, 1)]
-    assert [g for g in got if g[0] == 0] == [(0, 103, 1), (0, 105, 0), (0, 107, 1)]
+    for n, rows in enumerate(([("a", 5000), ("b", 5000)], [("a", 3), ("a", 5000)])):
+        pdf = words(rows, start=2 * n)
+        pdf["w"] = 2
+        feed.add(pdf)
+    stream = spark.readStream.schema("seq long, word string, ts timestamp, w long").option(
+        "maxFilesPerTrigger", 1).parquet(feed.source)
+    jobs.run_to_end(jobs.window_sums_stream(stream, feed.path("out")), feed.path("ckpt"))
+    got = sorted((secs(r.window_start), r.word, r.total) for r in jobs.read_window_sums(spark, feed.path("out")).collect())
+    assert got == [(3, "a", 2), (5000, "a", 4), (5000, "b", 2)]
 
 
 def test_upsert_is_idempotent_on_replay(spark):
