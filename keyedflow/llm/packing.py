@@ -52,7 +52,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKE
                                 pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
                                ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return map_texts(docs, work, PIECES, "doc_id")
+    return map_texts(docs, work, PIECES, "doc_id", finish=lambda: load(tokenizer).forget())
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

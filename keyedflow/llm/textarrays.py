@@ -156,14 +156,21 @@ def in_slices(batch: pa.RecordBatch, text: str = "text",
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-              schema: str | StructType, *columns: str, slice_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Apply ``work`` to slices of ``docs`` that hold ``text`` and the named columns only."""
+              schema: str | StructType, *columns: str, slice_bytes: int = BATCH_BYTES,
+              finish: Callable[[], None] = lambda: None) -> DataFrame:
+    """Apply ``work`` to slices of ``docs`` that hold ``text`` and the named columns only.
+
+    ``finish`` is called at the end of each task.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_slices(batch, max_bytes=slice_bytes):
-                out = work(part)
-                if out is not None and len(out):
-                    yield out
+        try:
+            for batch in batches:
+                for part in in_slices(batch, max_bytes=slice_bytes):
+                    out = work(part)
+                    if out is not None and len(out):
+                        yield out
+        finally:
+            finish()
 
     return docs.select(*columns, F.col("text")).mapInArrow(run, schema)
 

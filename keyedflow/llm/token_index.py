@@ -181,6 +181,7 @@ def write_index(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
                         doc_ids, ids, size, shard = [], [], 0, shard + 1
         if ids:
             yield flush()
+        load(tokenizer).forget()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(work, SHARDS).write.option("compression", "zstd")

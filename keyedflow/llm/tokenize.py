@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each word sent to the tokenizer only once per worker.
+"""Token ids of whole texts, with each word sent to the tokenizer only once per task.
 
 Byte-pair tokenizers first cut a text into small pieces, at the latest where white space begins and
 between letters and signs, and pieces never influence each other.  So the ids of a
@@ -117,12 +117,20 @@ class WordTokenizer:
                 ids[i] = self.known[chunk]
         return [np.frombuffer(b"".join(ids), self.dtype) for ids in found]
 
+    def forget(self) -> None:
+        """Free the table of known words."""
+        self.known, self.pieces = {}, {}
+
 
 _loaded: dict[str, WordTokenizer] = {}
 
 
 def load(path: str) -> WordTokenizer:
-    """The tokenizer of ``path``, kept with its table of words for later tasks of the same worker."""
+    """The tokenizer of ``path``, read once per worker.
+
+    A task that is done with it calls ``forget``: the worker lives on, and its next task may need the
+    memory for something else.
+    """
     if path not in _loaded:
         _loaded[path] = WordTokenizer(path)
     return _loaded[path]
