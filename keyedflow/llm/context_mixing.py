@@ -26,6 +26,7 @@ from keyedflow.session import work_dir
 FOLDS, HELD_OUT_FOLD = 7, 2
 CLASS_BITS = 5
 WORD_BITS = 12
+LETTERS_AT_ONCE = 1 << 19
 BLOCK_WORDS = 64
 LEARNING_RATE = 0.02
 GROUP_WORDS = 1_000_000
@@ -126,17 +127,25 @@ def _with_totals(batch: pa.RecordBatch, i: int) -> tuple[SliceWords, np.ndarray]
     return own, np.frombuffer(totals, np.int64)[own.slot]
 
 
-def _letters(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows of the letter pairs of the chosen words, closing blanks included, and their word."""
+def _letters(words: Words, which: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Spell the chosen words, closing blanks included, about ``LETTERS_AT_ONCE`` letters at a time.
+
+    Gives the places in ``which`` that a block spells, the table rows of its letter pairs, and the word
+    of each pair, counted from the block's first.
+    """
+    padded = np.append(words.data, np.uint8(0x20))
     sizes = (words.ends - words.starts)[which]
-    owner = np.repeat(np.arange(len(which)), sizes + 1)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-    padded = np.append(words.data, np.uint8(0x20)).astype(np.int64)
-    at = words.starts[which][owner] + step
-    letter = np.where(step < sizes[owner], padded[at], 0x20)
-    one, two, three = (np.where(step >= k, padded[at - k], 0x20) for k in (1, 2, 3))
-    far = (one * 40503 ^ two * 9973 ^ three * 1297) & ((1 << _FAR_BITS) - 1)
-    return _LETTERS + np.stack([far << 8 | letter, (1 << 8 + _FAR_BITS) + (one << 8 | letter)]), owner
+    block = np.cumsum(sizes + 1) // LETTERS_AT_ONCE
+    cuts = np.flatnonzero(np.diff(block)) + 1
+    for part in np.split(np.arange(len(which)), cuts) if len(which) else []:
+        size = sizes[part]
+        owner = np.repeat(np.arange(len(part)), size + 1)
+        step = np.arange(len(owner)) - np.repeat(np.cumsum(size + 1) - size - 1, size + 1)
+        at = words.starts[which[part]][owner] + step
+        letter = np.where(step < size[owner], padded[at], 0x20).astype(np.int64)
+        one, two, three = (np.where(step >= k, padded[at - k], 0x20).astype(np.int64) for k in (1, 2, 3))
+        far = (one * 40503 ^ two * 9973 ^ three * 1297) & ((1 << _FAR_BITS) - 1)
+        yield part, _LETTERS + np.stack([far << 8 | letter, (1 << 8 + _FAR_BITS) + (one << 8 | letter)]), owner
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +168,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 node = node << 1 | bit
             inner = np.delete(np.arange(len(own.tokens)), own.bounds[1:] - 1)
             new = np.flatnonzero((train & (kind == 0))[inner])
-            seen[1] += np.bincount(_letters(own.words, new)[0].ravel(), minlength=seen.shape[1])
+            for _, pairs, _ in _letters(own.words, new):
+                seen[1] += np.bincount(pairs.ravel(), minlength=seen.shape[1])
     used = np.flatnonzero(seen.any(axis=0))
     yield pa.record_batch([pa.array(used), pa.array(seen[0, used]), pa.array(seen[1, used])],
                           ["place", "zeros", "ones"])
@@ -196,10 +206,10 @@ class MixingModel:
         static = np.log(np.maximum(totals, 1) / np.maximum(self.mass[kind], 1))
         inner = np.delete(np.arange(len(own.tokens)), own.bounds[1:] - 1)
         new = np.flatnonzero(kind[inner] == 0)
-        (far, near), owner = _letters(own.words, new)
-        far, near = far - _LETTERS, near - _LETTERS - (1 << 8 + _FAR_BITS)
-        chance = self.far[far] + self.doubt[far >> 8] * self.near[near]
-        static[inner[new]] = np.bincount(owner, np.log(chance), len(new))
+        for part, (far, near), owner in _letters(own.words, new):
+            far, near = far - _LETTERS, near - _LETTERS - (1 << 8 + _FAR_BITS)
+            chance = self.far[far] + self.doubt[far >> 8] * self.near[near]
+            static[inner[new[part]]] = np.bincount(owner, np.log(chance), len(part))
         # How often a token occurred in its own text before, for the document's own vocabulary.
         order = np.lexsort((own.slot, own.document))
         first = np.ones(len(order), dtype=bool)
