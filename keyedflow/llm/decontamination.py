@@ -27,6 +27,20 @@ NORMAL = LOWER.copy()
 NORMAL[SPACE] = 0x20
 
 
+def squeezed(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Places of the bytes that stay when runs are shortened: blanks to one, other bytes to ``QGRAM``.
+
+    ``starts`` are the places where texts begin; no run goes on across them.  Rows of blanks or
+    dashes would otherwise share every q-gram with every other such row.
+    """
+    begins = np.ones(len(data), dtype=bool)
+    begins[1:] = data[1:] != data[:-1]
+    begins[starts[starts < len(data)]] = True
+    place = np.arange(len(data))
+    run = place - np.maximum.accumulate(np.where(begins, place, 0))
+    return np.flatnonzero(run < np.where(data == 0x20, 1, QGRAM))
+
+
 def qgram_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the ``QGRAM`` bytes from each position on."""
     n = len(data) - QGRAM + 1
@@ -59,6 +73,7 @@ class PassageIndex:
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> PassageIndex:
         passages = [NORMAL[np.frombuffer(t.encode(), np.uint8)] for t in texts]
+        passages = [p[squeezed(p, np.zeros(1, np.int64))] for p in passages]
         hashes = [qgram_hashes(p) for p in passages]
         grams = np.concatenate([*hashes, np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
@@ -123,7 +138,9 @@ def leaks_in(data: np.ndarray, offsets: np.ndarray, index: PassageIndex,
 
     Starts and ends are byte positions in the row's text.
     """
-    data = NORMAL[data]
+    data, texts_at = NORMAL[data], offsets
+    stays = squeezed(data, offsets)
+    data, offsets = data[stays], np.searchsorted(stays, offsets)
     at, owner, place = index.shared(data)
     row = np.searchsorted(offsets, at, "right") - 1
     inside = at + QGRAM <= offsets[row + 1]
@@ -154,7 +171,11 @@ def leaks_in(data: np.ndarray, offsets: np.ndarray, index: PassageIndex,
         if hit and hit[0] < best.get((r, o), (k + 1,))[0]:
             shift = low - int(offsets[r])
             best[r, o] = (hit[0], hit[1] + shift, hit[2] + shift)
-    return [(r, o, start, end, edits) for (r, o), (edits, start, end) in best.items()]
+    hits = []
+    for (r, o), (edits, start, end) in best.items():
+        first, last = stays[[offsets[r] + start, offsets[r] + max(end, start + 1) - 1]] - texts_at[r]
+        hits.append((r, o, int(first), int(last) + 1, edits))
+    return hits
 
 
 def passage_blocks(benchmark: DataFrame, max_bytes: int = BLOCK_BYTES) -> Iterator[PassageIndex]:
@@ -178,7 +199,8 @@ def passage_blocks(benchmark: DataFrame, max_bytes: int = BLOCK_BYTES) -> Iterat
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """Benchmark passages in ``docs``: ``doc_id``, ``item_id``, byte span and number of edits.
 
-    Letters A to Z match in either case and white space of any kind matches.  The benchmark is
+    Letters A to Z match in either case, white space of any kind and length matches, and so do longer
+    runs of one character.  The benchmark is
     the query set: every block of it is held against all documents.  Documents without a
     passage, null and empty texts among them, give no row.
     """
