@@ -117,7 +117,8 @@ def shingle_table(docs: DataFrame, groups: DataFrame) -> DataFrame:
              pa.array(sums[rows]), pa.array(np.concatenate(sets).view(np.int64))],
             ["node", "own", "size", "set_sum", "shingle"])
 
-    return map_texts(docs.join(groups, docs["doc_id"] == groups["node"]), work,
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    return map_texts(texts.join(groups, "node"), work,
                      "node bigint, own bigint, size bigint, set_sum bigint, shingle bigint", "node", "own",
                      slice_bytes=1 << 20)
 

@@ -182,10 +182,11 @@ def _kept_bytes(words, offsets: np.ndarray, removed: np.ndarray, spaced: bool) -
         yield text.rstrip(b" ") if spaced else text
 
 
-def remove_repeats(docs: DataFrame, *columns: str, with_text: bool = True,
+def remove_repeats(docs: DataFrame, *columns: str, with_text: bool = True, with_counts: bool = True,
                    group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, the named columns and what is left of every document.
 
+    Without ``with_counts`` the two counts are left out, so that the named columns may have their names.
     A word goes if a run of 13 words around it also occurs in a document with a smaller id.  What is
     left comes as ``text`` or, without ``with_text``, as ``kept_sha256``, the digest of the kept words
     joined by one space.  Null and empty texts have no words; rows without an id lose nothing and take
@@ -221,11 +222,12 @@ def remove_repeats(docs: DataFrame, *columns: str, with_text: bool = True,
                     ["doc_id", "n_words", "n_removed", "others", last])
 
     last = "text" if with_text else "kept_sha256"
+    counts = ["n_words", "n_removed"] if with_counts else []
     schema = (StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint")
               .add("others", slices.schema["others"].dataType.elementType).add(last, "string"))
     return (slices.join(answers, "slice", "left").select("doc_ids", "texts", "others", "answers")
             .mapInArrow(work, schema)
-            .select("doc_id", "n_words", "n_removed", *[f"others.`{c}`" for c in columns], last))
+            .select("doc_id", *counts, *[f"others.`{c}`" for c in columns], last))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
