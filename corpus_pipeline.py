@@ -28,7 +28,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; ``n_chars`` follows the new text."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cleaned = repeated_passages.remove_repeats(docs, *others).select(*docs.columns)
+    cleaned = repeated_passages.remove_repeats(docs, *others, with_counts=False).select(*docs.columns)
     if "n_chars" in others:
         kind = docs.schema["n_chars"].dataType
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(kind))
