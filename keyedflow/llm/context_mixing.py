@@ -26,6 +26,7 @@ from keyedflow.session import work_dir
 FOLDS, HELD_OUT_FOLD = 7, 2
 CLASS_BITS = 5
 WORD_BITS = 12
+SLICE_BYTES = 4 << 20  # a task works on one slice at a time
 LETTERS_AT_ONCE = 1 << 19
 BLOCK_WORDS = 64
 LEARNING_RATE = 0.02
@@ -255,7 +256,7 @@ def score_documents(docs: DataFrame, group_words: int = GROUP_WORDS) -> DataFram
     are a lone end sign.  Rows without an id are scored but not learned from.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "context_mixing", fresh=True)
-    write_slices(docs, f"{path}/slices", ordered=False)
+    write_slices(docs, f"{path}/slices", slice_bytes=SLICE_BYTES, ordered=False)
     slices = spark.read.parquet(f"{path}/slices").select("slice", "doc_ids", "texts")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     (slices.mapInArrow(_send(size // 20 // group_words + 1),
