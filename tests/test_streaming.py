@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epoch_times import secs, ts
