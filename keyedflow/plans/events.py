@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators.behaviour import daily_funnel, with_share
 from keyedflow.operators.ingest import (
     malformed_events,
     parse_event_lines,
@@ -192,6 +193,30 @@ FROM s GROUP BY user_id, sid
 """
 
 
+def user_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, users who viewed something, and those who then clicked and then bought within 24 hours."""
+    funnel = daily_funnel(read_table(spark, folder, "events"), ["view", "click", "purchase"],
+                          ["viewers", "clickers", "buyers"])
+    return with_share(funnel, "buyers", "viewers", "buyer_share")
+
+
+USER_CONVERSION_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_type, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT user_id, ts,
+             EXISTS (FROM e c WHERE c.user_id = v.user_id AND c.event_type = 'click'
+                     AND c.ts > v.ts AND c.ts <= v.ts + INTERVAL 24 HOUR) AS clicked,
+             EXISTS (FROM e c JOIN e p ON p.user_id = c.user_id AND p.ts > c.ts
+                     WHERE c.user_id = v.user_id AND c.event_type = 'click' AND p.event_type = 'purchase'
+                     AND c.ts > v.ts AND p.ts <= v.ts + INTERVAL 24 HOUR) AS bought
+      FROM e v WHERE event_type = 'view')
+SELECT ts::DATE AS day, count(DISTINCT user_id)::BIGINT AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE clicked)::BIGINT AS clickers,
+       count(DISTINCT user_id) FILTER (WHERE bought)::BIGINT AS buyers,
+       count(DISTINCT user_id) FILTER (WHERE bought) / count(DISTINCT user_id) AS buyer_share
+FROM v GROUP BY 1
+"""
+
+
 def printed_type_counts(spark: SparkSession, folder: str, one_task: bool = False) -> DataFrame:
     """The event-time type counts, printed to the console in parallel (or through one task)."""
     from keyedflow.sinks import print_rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.times import window_start
 from keyedflow.functions.tokens import tokens
+from keyedflow.operators.behaviour import open_at_once
 from keyedflow.operators.changelog import window_totals
 from keyedflow.operators.scan import running, seq_chunk
 from keyedflow.operators.sketches import approx_distinct, heavy_hitters, quantile_summary
@@ -18,7 +19,7 @@ from keyedflow.operators.words import (
     word_occurrences,
     word_sessions,
 )
-from keyedflow.sources.queue import RECORD_ID, decode_records, topic_lines
+from keyedflow.sources.queue import RECORD_ID, decode_records, distinct_records, topic_lines
 from keyedflow.sources.tables import read_table
 
 WORD_TOPIC = "word-lines"
@@ -151,6 +152,33 @@ def account_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return word_sessions(lines(spark, folder).select("account", "ts"), 5, word="account", out="records")
 
 
+def peak_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the account sessions open in it and the most that are open at one instant.
+
+    Accounts are told apart by the bytes of their keys; records without a key are one account.
+    """
+    word_records = distinct_records(records(spark, folder).where(F.col("topic") == WORD_TOPIC))
+    return open_at_once(word_sessions(word_records.select("key", "timestamp"), 5, ts="timestamp", word="key"))
+
+
+PEAK_OPEN_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", key, epoch_us(timestamp) AS t FROM topic_messages
+           WHERE topic = 'word-lines'),
+g AS (SELECT key, t, t - lag(t) OVER (PARTITION BY key ORDER BY t) AS gap FROM r),
+n AS (SELECT key, t, count(*) FILTER (WHERE gap IS NULL OR gap > 5000000)
+             OVER (PARTITION BY key ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+s AS (SELECT min(t) AS a, max(t) + 5000000 AS b FROM n GROUP BY key, sid),
+h AS (SELECT unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) * 3600000000 AS h, a, b FROM s),
+i AS (SELECT h, greatest(a, h) AS t, b FROM h),
+o AS (SELECT x.h, x.t, count(*) AS n FROM (SELECT DISTINCT h, t FROM i) x
+      JOIN i ON i.h = x.h AND i.t <= x.t AND i.b > x.t GROUP BY x.h, x.t),
+c AS (SELECT h, count(*) AS sessions FROM i GROUP BY h)
+SELECT make_timestamptz(h) AS hour_start, any_value(sessions)::BIGINT AS sessions, max(n)::BIGINT AS peak_open,
+       make_timestamptz(arg_max(t, (n, -t))) AS peak_ts
+FROM o JOIN c USING (h) GROUP BY h
+"""
+
+
 def approx_lag_quantiles_per_partition(spark: SparkSession, folder: str,
                                        rows_per_chunk: int = 1 << 20) -> DataFrame:
     """Per topic partition: records, approximate p99 and exact maximum of producer-time lag."""

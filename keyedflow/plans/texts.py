@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators.associations import lift, neighbour_counts
 from keyedflow.operators.words import positioned_tokens, word_counts, word_occurrences
 from keyedflow.sources.files import on_day, read_lines, read_numbered_lines, relative_path
 from keyedflow.sources.tables import read_table
@@ -135,3 +136,20 @@ def daily_word_trends(spark: SparkSession, folder: str, days: Sequence[str] = TR
         "day", "word", "cnt", "prev_cnt",
         *[F.when(F.col(total) > 0, F.col(part) / F.col(total)).alias(name) for part, total, name in (
             ("cnt", "_all", "share"), ("prev_cnt", "_prev_all", "prev_share"))])
+
+
+def word_pair_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that follow each other in the file lines, with how much more often than by chance (``lift``)."""
+    return lift(neighbour_counts(read_table(spark, folder, "file_lines")))
+
+
+WORD_PAIR_ASSOCIATIONS_SQL = f"""
+WITH t AS (SELECT {TOKENS_SQL.format(c='value')} AS t FROM file_lines),
+p AS (SELECT unnest(t[:-2]) AS word, unnest(t[2:]) AS next_word FROM t WHERE len(t) > 1),
+c AS (SELECT word, next_word, count(*) AS cnt FROM p GROUP BY ALL)
+SELECT word, next_word, cnt::BIGINT AS cnt, (sum(cnt) OVER (PARTITION BY word))::BIGINT AS word_cnt,
+       (sum(cnt) OVER (PARTITION BY next_word))::BIGINT AS next_word_cnt,
+       cnt * (sum(cnt) OVER ())::DOUBLE
+           / ((sum(cnt) OVER (PARTITION BY word))::DOUBLE * sum(cnt) OVER (PARTITION BY next_word)) AS lift
+FROM c
+"""

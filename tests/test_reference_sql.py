@@ -8,11 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.plans import events, marks, numbers, texts, updates
+from keyedflow.plans import events, marks, numbers, queue, texts, updates
 
 CASES = [
     (events.shared_event_type_counts, events.SHARED_EVENT_TYPE_COUNTS_SQL),
     (events.user_event_sessions, events.USER_EVENT_SESSIONS_SQL),
+    (events.user_conversion_funnel, events.USER_CONVERSION_FUNNEL_SQL),
+    (queue.peak_open_sessions, queue.PEAK_OPEN_SESSIONS_SQL),
+    (texts.word_pair_associations, texts.WORD_PAIR_ASSOCIATIONS_SQL),
     (texts.documents_word_count, texts.DOCUMENTS_WORD_COUNT_SQL),
     (texts.line_tokenize, texts.LINE_TOKENIZE_SQL),
     (texts.file_line_word_count, texts.BATCH_WORD_COUNT_SQL),
