@@ -7,9 +7,9 @@ scores is the document's score, and the weights are fitted so that this
 score meets the document labels.  The sentence scores then show where the offence lies.
 
 A text does not become toxic by being long.  Sentences without any toxic feature score 0, and
-the document has one base rate instead.  Faint hints add up within a page of text, but not from
-page to page, since any long text holds many of them: of the pages that stay below the threshold
-only the strongest counts.
+the document has one base rate instead.  Faint hints add up wherever they stand, but as any long text
+holds many of them, each counts for less than the next stronger one.  So all hints together never
+count for more than five times the strongest.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ BUCKET_BITS = 20
 EVIDENCE = 18.0
 MIN_POSITIVES = 4
 THRESHOLD = 0.3
-PAGE_SENTENCES = 50
+FADE = 0.8  # weight of a sentence relative to the next stronger one
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
@@ -95,32 +95,31 @@ class ToxicityModel:
         scores[hit] = sigmoid(self.bias + margin)
         return scores
 
-    def document_scores(self, found: Sentences, scores: np.ndarray, documents: int,
-                        threshold: float) -> np.ndarray:
+    def document_scores(self, found: Sentences, scores: np.ndarray, documents: int) -> np.ndarray:
         """Chance that each document is toxic, given its sentences' ``scores``; 0 without sentences."""
-        document = found.document
         base = np.zeros(documents)
-        base[document] = sigmoid(self.base)
-        first = (np.arange(len(document)) - np.searchsorted(document, document)) % PAGE_SENTENCES == 0
-        pages = noisy_or(np.cumsum(first) - 1, scores, np.zeros(first.sum()))
-        return noisy_or(document[first], pages * telling(document[first], pages, threshold), base)
+        base[found.document] = sigmoid(self.base)
+        return noisy_or(found.document, scores, shares(found.document, scores), base)
 
 
 def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-x))
 
 
-def telling(document: np.ndarray, scores: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether each page counts: its score reaches ``threshold`` or is the highest of its document."""
-    counts = scores >= threshold
-    last = np.append(document[1:] != document[:-1], True)[:len(document)]
-    counts[np.lexsort((scores, document))[last]] = True
+def shares(document: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """How much each sentence counts in its document: 1 for the highest score, ``FADE`` for the next, and so on.
+
+    ``document`` never falls.
+    """
+    order = np.lexsort((-scores, document))
+    counts = np.empty(len(scores))
+    counts[order] = FADE ** (np.arange(len(document)) - np.searchsorted(document, document))
     return counts
 
 
-def noisy_or(document: np.ndarray, scores: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """Chance that a part of each document is toxic, or the document by its ``base`` chance."""
-    clean = np.bincount(document, np.log1p(-np.minimum(scores, 1 - 1e-12)), len(base))
+def noisy_or(document: np.ndarray, scores: np.ndarray, counts: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """Chance that a sentence of each document is toxic, or the document by its ``base`` chance."""
+    clean = np.bincount(document, counts * np.log1p(-np.minimum(scores, 1 - 1e-12)), len(base))
     return -np.expm1(clean + np.log1p(-base))
 
 
@@ -176,9 +175,10 @@ def fit(sample: pa.Table, steps: int = 200, decay: float = 0.3) -> ToxicityModel
     for step in range(1, steps + 1):
         margin = model.bias + np.bincount(sentence, model.weights[feature], count)
         score, base = sigmoid(margin), sigmoid(model.base)
-        whole = noisy_or(owner, score, np.full(documents, base))
+        counts = shares(owner, score)
+        whole = noisy_or(owner, score, counts, np.full(documents, base))
         error = (whole - y) / np.maximum(whole, 1e-6)
-        slope = error[owner] * score
+        slope = error[owner] * score * counts
         gradient = np.concatenate([np.bincount(feature, slope[sentence], len(chosen))
                                    + decay * model.weights, [slope.sum(), error.sum() * base]])
         mean = 0.9 * mean + 0.1 * gradient
@@ -204,7 +204,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         for i in np.flatnonzero(scores >= threshold):
             span = data[found.starts[i]:found.ends[i]]
             offending[found.document[i]].append(span.tobytes().decode("utf-8", "replace"))
-        whole = model.document_scores(found, scores, len(batch), threshold)
+        whole = model.document_scores(found, scores, len(batch))
         return pa.record_batch([batch.column("doc_id"), pa.array(whole),
                                 pa.array(offending, pa.list_(pa.string()))],
                                ["doc_id", "score", "offending"])

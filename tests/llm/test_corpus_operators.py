@@ -226,6 +226,18 @@ def test_length_alone_makes_no_text_toxic(spark):
     assert empty["score"] == 0
 
 
+def test_neutral_sentences_never_change_a_toxicity_score(spark):
+    # Made-up texts; "grobian" stands in for an insult and "oaf" for a fainter one.
+    sample = pa.table({
+        "text": ["You grobian." if i % 16 == 0 else "An oaf." if i % 16 == 8 or i % 24 == 1 else f"Word{i % 7} here."
+                 for i in range(800)],
+        "label": [float(i % 8 == 0) for i in range(800)]})
+    texts = [(n, "An oaf. " + "Nothing here. " * n + "That oaf.") for n in (0, 47, 48, 49, 50, 1000)]
+    scored = toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), toxicity.fit(sample))
+    first, *others = [r["score"] for r in rows(scored)]
+    assert first > 0.3 and others == pytest.approx([first] * 5)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert near_duplicates.group_near_duplicates(none).count() == 0
