@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedflow.functions.times import minus_micros, plus_micros
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -151,3 +153,23 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     if not isinstance(chunk, str):
         helpers.append("_chunk")
     return joined.withColumn(out, F.timestamp_micros(start_us)).drop(*helpers)
+
+
+def session_sums(rows: DataFrame, key: str, gap_seconds: float, sums: dict[str, Column], ts: str = "ts") -> DataFrame:
+    """Sessions per ``key``, split by gaps over ``gap_seconds``: <key>, session_start, session_end and the ``sums``.
+
+    Rows within one epoch-aligned cell as wide as the gap always share a session, so they are first
+    folded to one row; a hot key then has as many rows as cells of time, however often it
+    occurs.  A session ends at its last row plus the gap.
+    """
+    gap_us = int(gap_seconds * 1_000_000)
+    us = F.unix_micros(ts)
+    cells = rows.groupBy(key, minus_micros(us, F.pmod(us, F.lit(gap_us))).alias("_cell")).agg(
+        F.min(us).alias("_first"), F.max(us).alias("_last"), *[F.sum(value).alias(name) for name, value in sums.items()])
+    in_time = Window.partitionBy(key).orderBy("_cell")
+    opened = cells.withColumn("_opens", F.when(
+        _apart(F.col("_first"), F.lag("_last").over(in_time), gap_us), F.col("_first")))
+    grouped = opened.withColumn("_start", F.max("_opens").over(in_time)).groupBy(key, "_start").agg(
+        F.max("_last").alias("_last"), *[F.sum(name).alias(name) for name in sums])
+    return grouped.select(key, F.timestamp_micros("_start").alias("session_start"),
+                          F.timestamp_micros(plus_micros("_last", gap_us)).alias("session_end"), *sums)

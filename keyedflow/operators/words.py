@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.functions.times import epoch_millis, format_log_time
 from keyedflow.functions.tokens import tokens
+from keyedflow.operators.scan import session_sums
 
 
 def word_occurrences(lines: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -79,25 +80,8 @@ def interval_counts(occurrences: DataFrame, seconds: int, ts: str = "ts",
 
 def word_sessions(occurrences: DataFrame, gap_seconds: float, ts: str = "ts", word: str = "word",
                   out: str = "cnt") -> DataFrame:
-    """Per-word activity sessions: word, session_start, session_end and the count ``out``.
-
-    Occurrences within one epoch-aligned cell as wide as the gap always share a session, so
-    they are first folded to one row; a hot word then has as many rows as cells of time, however
-    often it occurs.  A session ends at its last occurrence plus the gap.
-    """
-    gap_us = int(gap_seconds * 1_000_000)
-    us = F.unix_micros(ts)
-    cells = occurrences.groupBy(word, (us - F.pmod(us, F.lit(gap_us))).alias("_cell")).agg(
-        F.min(us).alias("_first"), F.max(us).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    in_time = Window.partitionBy(word).orderBy("_cell")
-    before = F.lag("_last").over(in_time)
-    opened = cells.withColumn("_opens", F.when(before.isNull() | (F.col("_first") - before > gap_us),
-                                               F.col("_first")))
-    grouped = opened.withColumn("_start", F.max("_opens").over(in_time)).groupBy(word, "_start").agg(
-        F.max("_last").alias("_last"), F.sum("_n").alias(out))
-    return grouped.select(word, F.timestamp_micros("_start").alias("session_start"),
-                          F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"),
-                          F.col(out).cast("bigint").alias(out))
+    """Per-word activity sessions: word, session_start, session_end and the count ``out``."""
+    return session_sums(occurrences, word, gap_seconds, {out: F.lit(1)}, ts)
 
 
 def window_start_millis(df: DataFrame, column: str = "window_start",

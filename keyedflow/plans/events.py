@@ -15,6 +15,7 @@ from keyedflow.operators.ingest import (
     split_event_lines,
     well_formed_events,
 )
+from keyedflow.operators.scan import session_sums
 from keyedflow.operators.windows import (
     corrected_counts,
     late_corrections,
@@ -164,21 +165,10 @@ def collector_event_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("malformed"))
 
 
-def user_event_sessions(spark: SparkSession, folder: str, gap_hours: int = 6,
-                        chunk_seconds: int = 86_400) -> DataFrame:
+def user_event_sessions(spark: SparkSession, folder: str, gap_hours: int = 6) -> DataFrame:
     """Per user, sessions of shared events split by gaps over 6 hours, with value sums."""
-    from keyedflow.operators.scan import sessions, time_chunk
-
-    rows = read_table(spark, folder, "events").where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "ts", "value")
-    gap = gap_hours * 3600
-    tagged = sessions(rows, ["user_id"], "ts", gap, time_chunk("ts", chunk_seconds))
-    out = tagged.groupBy("user_id", "session_start").agg(
-        F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"),
-        F.sum("value").alias("value_sum"))
-    return out.select("user_id", "session_start",
-                      F.timestamp_micros(F.unix_micros("_last") + F.lit(gap * 1_000_000))
-                      .alias("session_end"), "events", "value_sum")
+    rows = read_table(spark, folder, "events").dropna(subset=["user_id", "ts"])
+    return session_sums(rows, "user_id", gap_hours * 3600, {"events": F.lit(1), "value_sum": F.col("value")})
 
 
 USER_EVENT_SESSIONS_SQL = """

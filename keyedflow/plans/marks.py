@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import cogroup_line, join_pair_line
-from keyedflow.functions.times import epoch_millis, plus_micros
+from keyedflow.functions.times import epoch_millis
 from keyedflow.operators.ingest import malformed_marks, parse_marks, well_formed_marks
 from keyedflow.operators.joins import next_match, pair_counts, window_cogroup, window_join
-from keyedflow.operators.scan import sessions, time_chunk
+from keyedflow.operators.scan import session_sums
 from keyedflow.operators.sketches import quantile_summary
 from keyedflow.operators.windows import with_watermark_check
 from keyedflow.session import work_dir
@@ -83,18 +83,11 @@ def mark_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pair_counts(left, right, WINDOW_SECONDS, 3600)
 
 
-def mark_response_sessions(spark: SparkSession, folder: str, chunk_seconds: int = 600) -> DataFrame:
+def mark_response_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, sessions of both logs together split by gaps over 5 s, with each side's rows."""
     left, right = marks(spark, folder)
-    both = left.unionByName(right)
-    tagged = sessions(both, ["key"], "ts", SESSION_GAP_SECONDS, time_chunk("ts", chunk_seconds))
-    out = tagged.groupBy("key", "session_start").agg(
-        F.max("ts").alias("_last"),
-        F.count(F.when(F.col("side") == "left", 1)).alias("left_rows"),
-        F.count(F.when(F.col("side") == "right", 1)).alias("right_rows"))
-    return out.select("key", "session_start",
-                      F.timestamp_micros(plus_micros(F.unix_micros("_last"), SESSION_GAP_SECONDS * 1_000_000))
-                      .alias("session_end"), "left_rows", "right_rows")
+    return session_sums(left.unionByName(right), "key", SESSION_GAP_SECONDS, {
+        f"{side}_rows": (F.col("side") == side).cast("int") for side in ("left", "right")})
 
 
 def late_mark_drop(spark: SparkSession, folder: str) -> DataFrame:
