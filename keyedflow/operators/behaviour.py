@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.operators.scan import running, running_many
+from keyedflow.session import work_dir
 
 _SECOND = 1_000_000
 
@@ -18,14 +19,18 @@ def next_steps(events: DataFrame, steps: Sequence[str], key: str = "user_id", ts
 
     Times are epoch microseconds.  Each step must come later than the one before it, so the earliest
     next step always leaves the most room for the rest; ``at_n`` is null where step n never follows.
-    Repeated events of a key count once.  Rows without a key or time are left out.
+    Repeated events of a key count once.  Rows without a key or time are left out.  Each step's result is
+    written to the shared work folder, so the events are read once, whatever the number of steps.
     """
+    spark, path = events.sparkSession, work_dir(events.sparkSession, "next_steps", fresh=True)
     known = events.where(F.col(kind).isin(*steps)).dropna(subset=[key, ts])
     # One row for each key and instant, as equal times don't follow each other.
     rows = known.groupBy(key, F.unix_micros(ts).alias("at_0")).agg(
         *[F.max(F.col(kind) == step).alias(f"is_{n}") for n, step in enumerate(steps)])
     backwards = -F.floor(F.col("at_0") / (chunk_seconds * _SECOND)).cast("bigint")
     for n in range(len(steps) - 1, 0, -1):
+        rows.write.parquet(f"{path}/before-{n}")
+        rows = spark.read.parquet(f"{path}/before-{n}")
         # From the last step to the first: take over what the next event of step n has found.
         found = ["at_0", *[f"at_{later}" for later in range(n + 1, len(steps))]]
         names = [f"at_{later}" for later in range(n, len(steps))]

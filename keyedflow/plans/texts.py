@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators.associations import lift, neighbour_counts
 from keyedflow.operators.words import positioned_tokens, word_counts, word_occurrences
+from keyedflow.session import work_dir
 from keyedflow.sources.files import on_day, read_lines, read_numbered_lines, relative_path
 from keyedflow.sources.tables import read_table
 
@@ -139,8 +140,13 @@ def daily_word_trends(spark: SparkSession, folder: str, days: Sequence[str] = TR
 
 
 def word_pair_associations(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that follow each other in the file lines, with how much more often than by chance (``lift``)."""
-    return lift(neighbour_counts(read_table(spark, folder, "file_lines")))
+    """Words that follow each other in the file lines, with how much more often than by chance (``lift``).
+
+    The pair counts are written to the shared work folder, as three totals are taken from them.
+    """
+    path = work_dir(spark, "word_pairs", fresh=True)
+    neighbour_counts(read_table(spark, folder, "file_lines")).write.parquet(path)
+    return lift(spark.read.parquet(path))
 
 
 WORD_PAIR_ASSOCIATIONS_SQL = f"""
