@@ -7,6 +7,7 @@ import brute as B
 from epoch_times import secs, ts
 from keyedflow.operators.joins import window_cogroup
 from keyedflow.streaming import jobs, live_words
+from keyedflow.streaming.processors import FlushOnTimer
 from test_streaming import Feed
 
 TIMES = [("a", 1000), ("b", 1001), ("a", 1005), ("b", 1007), ("a", 1011), ("b", 1012), ("end", 9000)]
@@ -82,3 +83,30 @@ def test_timer_flushes_without_further_lines(spark):
             "checkpointLocation", feed.path("ckpt")).trigger(processingTime="500 milliseconds"), 2))
     got = {(r.window_start[-5:], r.word): r.cnt for r in live_words.read_flushed(spark, feed.path("out")).collect()}
     assert got == {("01:40", "a"): 2, ("01:40", "b"): 1, ("01:42", "b"): 1, ("01:42", "c"): 1, ("01:42", "a"): 1}
+
+
+def test_timer_holds_many_words_in_few_values():
+    """State costs go by the value, so a group of rows is held in one; the words are made up."""
+    held = []
+
+    class State:
+        exists = staticmethod(lambda: bool(held))
+        appendValue = staticmethod(held.append)
+        get = staticmethod(lambda: iter(held))
+        clear = staticmethod(held.clear)
+
+    class Handle:
+        getListState = staticmethod(lambda name, schema: State)
+        registerTimer = staticmethod(lambda ms: None)
+
+    class Clock:
+        getCurrentProcessingTimeInMs = staticmethod(lambda: 0)
+
+    timer = FlushOnTimer(2, rows_per_value=1000)
+    timer.init(Handle)
+    batches = [pd.DataFrame({"start": 0, "word": [f"w{n}" for n in range(500)]}) for _ in range(5)]
+    assert list(timer.handleInputRows((0,), iter(batches), Clock)) == []
+    assert len(held) == 3
+    flushed = pd.concat(timer.handleExpiredTimer((0,), Clock, None))
+    assert set(flushed.groupby("word").cnt.sum()) == {5} and flushed.word.nunique() == 500
+    assert not held
