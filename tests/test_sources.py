@@ -7,7 +7,7 @@ from keyedflow.operators.words import word_counts, word_occurrences
 from keyedflow.plans.texts import dated_tree_lines, tree_word_count
 from keyedflow.sinks import discard, print_rows
 from keyedflow.sources.files import read_lines, read_numbered_lines
-from keyedflow.sources.queue import consumer_options, decode_records, redacted, topic_lines
+from keyedflow.sources.queue import consumer_options, decode_records, distinct_records, redacted, spread_records, topic_lines
 
 
 def make_tree():
@@ -89,6 +89,16 @@ def test_decode_and_topic_lines(spark):
     assert counts == {"a": 2, "b": 1}
 
 
+def test_more_records_take_more_tasks_not_larger_ones(spark):
+    for count in (1000, 4000):
+        records = spark.range(count).selectExpr("'t' AS topic", "int(id % 3) AS partition", "id AS offset", "'v' AS value")
+        spread = spread_records(records.unionByName(records.where("offset = 7")), rows_per_task=100)
+        sizes = distinct_records(spread).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.sum() == count and sizes.max() < 200
+        plan = distinct_records(spread)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_sinks(spark, capfd):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
     assert print_rows(df, one_task=True) is df
