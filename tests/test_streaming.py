@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from epoch_times import secs, ts
 from keyedflow.operators.keyed import parity_key
 from keyedflow.streaming import jobs
-from keyedflow.streaming.sources import parquet_stream
+from keyedflow.streaming.sources import parquet_stream, text_stream
 
 TIMED = T.StructType([T.StructField("seq", T.LongType()), T.StructField("word", T.StringType()),
                       T.StructField("ts", T.TimestampType())])
@@ -229,3 +229,17 @@ def test_slots_survive_an_attempt_that_died_mid_write(spark):
     slots.write(spark, 2, spark.createDataFrame([(3,)], "v int"))
     assert [r.v for r in spark.read.parquet(slots.latest(spark)).collect()] == [3]
     assert slots.latest_before(spark, 2)[0] == 1
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/in")
+    for n in range(200):
+        with open(f"{root}/in/{n}.txt", "w") as out:
+            out.write(f"a w{n}\n")
+    query = jobs.run_to_end(jobs.continuous_word_counts(text_stream(spark, f"{root}/in"), f"{root}/out"), f"{root}/ckpt")
+    counts = {r.word: r.cnt for r in jobs.read_latest_counts(spark, f"{root}/out").collect()}
+    assert counts == {"a": 200, **{f"w{n}": 1 for n in range(200)}}
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 100
