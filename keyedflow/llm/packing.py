@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.textarrays import map_texts
-from keyedflow.llm.tokenize import END_ID, load, tokenizer_file
+from keyedflow.llm.tokenize import ENCODE_BYTES, END_ID, load, tokenizer_file
 from keyedflow.session import work_dir
 
 SEQUENCE_TOKENS = 1024
@@ -52,7 +52,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKE
                                 pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
                                ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return map_texts(docs, work, PIECES, "doc_id", finish=lambda: load(tokenizer).forget())
+    return map_texts(docs, work, PIECES, "doc_id", slice_bytes=ENCODE_BYTES,
+                     finish=lambda: load(tokenizer).forget())
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

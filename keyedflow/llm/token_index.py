@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.textarrays import in_slices
-from keyedflow.llm.tokenize import END_ID, load, tokenizer_file
+from keyedflow.llm.tokenize import ENCODE_BYTES, END_ID, load, tokenizer_file
 from keyedflow.operators.scan import running
 from keyedflow.session import work_dir
 
@@ -170,7 +170,7 @@ def write_index(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
                 ["part", "shard", "n_tokens", "doc_ids", "lengths", "matrix"])
 
         for batch in batches:
-            for piece in in_slices(batch):
+            for piece in in_slices(batch, max_bytes=ENCODE_BYTES):
                 found = load(tokenizer).encode(piece.column("text").to_pylist())
                 for doc_id, own in zip(piece.column("doc_id").to_pylist(), found, strict=True):
                     doc_ids.append(doc_id)

@@ -17,6 +17,8 @@ import numpy as np
 
 END_ID = 2
 MAX_KNOWN = 500_000
+ENCODE_BYTES = 1 << 20  # text to encode at once; more of it takes more memory and saves no time
+LEARN_AT_ONCE = 10_000  # what the tokenizer returns takes far more memory than the ids
 
 # White space other than blank, tab and line ends, directly before one of these: the
 # pieces then depend on the whole run.
@@ -44,6 +46,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r"[\s']", *map(re.escape, added)]))
+        self.lettered = not any(t.isalpha() for t in added)  # words of letters alone are one piece
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self.code)
         plain, *others = self._direct(["a b", " a\nb", "A B"])
@@ -51,7 +54,6 @@ class WordTokenizer:
         self.spaceless, self.caseless = (x == plain for x in others)
         self.max_known = max_known
         self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [array(self.code, e.ids).tobytes()
@@ -61,6 +63,8 @@ class WordTokenizer:
         """Pieces of a chunk that the tokenizer treats apart from each other."""
         head = chunk[:1] if chunk[:1] in (" ", "\n") else ""
         body = chunk[1:] if head else chunk
+        if self.lettered and head != "\n" and body.isalpha() and body.isascii():
+            return [chunk]
         if not body or self.whole.search(body) or not (
                 body.isascii() or unicodedata.is_normalized("NFC", body)):
             return [chunk]
@@ -72,16 +76,20 @@ class WordTokenizer:
         return runs
 
     def _learn(self, chunks: set[str]) -> None:
-        """Add the ids of ``chunks`` to ``known``."""
-        cut = [self._runs(chunk) for chunk in chunks]
-        new = list({run for runs in cut for run in runs}.difference(self.pieces))
-        pieces = self.pieces
-        pieces.update(zip(new, self._direct(new), strict=True))
-        self.known.update(zip(chunks, [
-            pieces[runs[0]] if len(runs) == 1 else b"".join([pieces[r] for r in runs])
-            for runs in cut], strict=True))
-        if len(pieces) > self.max_known:
-            pieces.clear()
+        """Add the ids of ``chunks`` to ``known``, and those of the pieces they are made of."""
+        known, cut, new = self.known, {}, []
+        for chunk in chunks:
+            runs = self._runs(chunk)
+            if len(runs) == 1:
+                new.append(chunk)
+            else:
+                cut[chunk] = runs
+        new += {run for runs in cut.values() for run in runs}.difference(known, new)
+        for low in range(0, len(new), LEARN_AT_ONCE):
+            part = new[low:low + LEARN_AT_ONCE]
+            known.update(zip(part, self._direct(part), strict=True))
+        for chunk, runs in cut.items():
+            known[chunk] = b"".join([known[run] for run in runs])
 
     def _chunks(self, text: str) -> list[str] | None:
         """Words with the white space before them; None if the text can only be encoded whole."""
@@ -100,26 +108,17 @@ class WordTokenizer:
         """Token ids of each text; null counts as empty."""
         if len(self.known) > self.max_known:
             self.known.clear()
-        found: list[list[bytes | None]] = []
-        gaps: list[tuple[list[bytes | None], int, str]] = []
-        for text in texts:
-            chunks = self._chunks(text or "")
-            if chunks is None:
-                found.append(self._direct([text or ""]))
-                continue
-            ids = list(map(self.known.get, chunks))
-            found.append(ids)
-            if None in ids:
-                gaps += [(ids, i, chunks[i]) for i, x in enumerate(ids) if x is None]
-        if gaps:
-            self._learn({chunk for _, _, chunk in gaps})
-            for ids, i, chunk in gaps:
-                ids[i] = self.known[chunk]
-        return [np.frombuffer(b"".join(ids), self.dtype) for ids in found]
+        cut = [self._chunks(text or "") for text in texts]
+        new = set().union(*filter(None, cut)).difference(self.known)
+        if new:
+            self._learn(new)
+        ids = self.known.__getitem__
+        return [np.frombuffer(self._direct([text or ""])[0] if chunks is None else b"".join(map(ids, chunks)), self.dtype)
+                for text, chunks in zip(texts, cut, strict=True)]
 
     def forget(self) -> None:
         """Free the table of known words."""
-        self.known, self.pieces = {}, {}
+        self.known = {}
 
 
 _loaded: dict[str, WordTokenizer] = {}

@@ -44,6 +44,16 @@ def test_tokenizer_equals_the_library():
                 assert ids.tolist() == own.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_tokenizer_learns_many_words_in_bounded_parts():
+    """What the library returns for a word takes much memory; the words are made up."""
+    own = WordTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    direct, sizes = own._direct, []
+    own._direct = lambda texts: sizes.append(len(texts)) or direct(texts)
+    text = " ".join(f"w{n}, x{n}" for n in range(15_000))
+    assert own.encode([text])[0].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) >= 30_000 and max(sizes) <= 10_000
+
+
 def test_packing_places_every_piece_without_gaps(docs):
     packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokens=64,
                                     group_pieces=4).toPandas()
