@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.llm.components import connected_components
@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 40, 5  # a pair of similarity 0.75 meets in no bucket with probability 2e-5
 CIRCLE_BITS = 20
+SIZE_CLASSES = 16  # for each doubling of a set's size
 
 _tables: dict[str, np.ndarray] = {}
 
@@ -126,9 +127,10 @@ def shingle_table(docs: DataFrame, groups: DataFrame) -> DataFrame:
 def rare_partners(docs: DataFrame, groups: DataFrame, path: str, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of documents of different groups that may be similar enough.
 
-    Order the shingles of two similar sets alike, rarest first: then they share one among the first
-    ``size - percent * size / 100 + 1`` of each.  Shingles that only one group holds come first of all, so
-    a document with many of them has no partner and leaves at once.
+    Order the shingles of two similar sets alike, rarest first.  Then the first one in common has so many
+    shingles from it on, in each set, that the sets can still overlap enough: this bounds the size of a partner
+    for each shingle, and only shingles that allow any partner are kept.  Shingles that only one
+    group holds come first of all, so a document with many of them has no partner and leaves at once.
     """
     spark = docs.sparkSession
     shingle_table(docs, groups).write.parquet(f"{path}/shingles")
@@ -137,23 +139,38 @@ def rare_partners(docs: DataFrame, groups: DataFrame, path: str, percent: int) -
         F.count("*").alias("times"), F.min("own").alias("low"), F.max("own").alias("high")).where(
         "low < high").select("shingle", "times")
     text = Window.partitionBy("node", "size", "set_sum")
-    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     (held.join(shared, "shingle")
      .withColumn("rank", F.row_number().over(text.orderBy("times", "shingle")))
-     .withColumn("alone", F.col("size") - F.count("*").over(text))
-     .where(F.col("alone") + F.col("rank") <= first)
-     .select("shingle", "own", "node", "size").write.parquet(f"{path}/rare"))
+     .withColumn("left", F.count("*").over(text) - F.col("rank") + 1)
+     .withColumn("least", F.ceil(F.col("size") * percent / 100))
+     .withColumn("most", F.floor(F.col("left") * (100 + percent) / percent) - F.col("size"))
+     .where("least <= most")
+     .select("shingle", "own", "node", "size", "least", "most").write.parquet(f"{path}/rare"))
     rare = spark.read.parquet(f"{path}/rare")
 
-    # Groups meet before their members do, so that no group is joined with itself.
-    def side(frame: DataFrame, end: str) -> DataFrame:
-        return frame.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in frame.columns if c != "shingle"])
+    def size_class(size: str | Column) -> Column:
+        return F.floor(F.log2(size) * SIZE_CLASSES)
 
-    holders = rare.select("shingle", "own").distinct()
-    meeting = side(holders, "a").join(side(holders, "b"), "shingle").where("own_a < own_b")
-    return (meeting.join(side(rare, "a"), ["shingle", "own_a"]).join(side(rare, "b"), ["shingle", "own_b"])
-            .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    def side(frame: DataFrame, end: str) -> DataFrame:
+        return frame.select("shingle", "class", *[
+            F.col(c).alias(f"{c}_{end}") for c in frame.columns if c not in ("shingle", "class")])
+
+    def holders(frame: DataFrame) -> DataFrame:
+        return frame.groupBy("shingle", "class", "own").agg(
+            F.min("size").alias("size"), F.min("least").alias("least"), F.max("most").alias("most"))
+
+    # The smaller document of a pair waits in the class of its size, the larger one calls at all classes it
+    # allows.  Groups meet before their members do, so that no group is joined with itself.
+    smaller = rare.where("size <= most").withColumn("class", size_class("size"))
+    larger = rare.withColumn("class", F.explode(F.sequence(
+        size_class("least"), size_class(F.least("size", "most")))))
+    fits = "size_b <= most_a and size_a <= most_b"
+    meeting = side(holders(smaller), "a").join(side(holders(larger), "b"), ["shingle", "class"]).where(
+        f"own_a != own_b and {fits}").select("shingle", "class", "own_a", "own_b")
+    return (meeting.join(side(smaller, "a"), ["shingle", "class", "own_a"])
+            .join(side(larger, "b"), ["shingle", "class", "own_b"])
+            .where(f"{fits} and size_a between least_b and size_b")
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:

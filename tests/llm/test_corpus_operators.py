@@ -113,6 +113,25 @@ def test_common_passage_hides_no_near_duplicate(spark):
     assert all(r["component_id"] == partner.get(r["doc_id"], r["doc_id"]) for r in found)
 
 
+def test_long_common_passage_makes_no_pair_for_each_two_documents(spark):
+    """Made-up texts that share two thirds of their shingles, some of different lengths in real pairs."""
+    rng = np.random.default_rng(6)
+    passage = " ".join(f"p{x}" for x in range(84))
+    texts = {i: f"{passage} " + " ".join(f"t{x}" for x in rng.integers(0, 10**6, 18)) for i in range(80)}
+    for i in range(0, 80, 8):
+        texts[100 + i] = texts[i] + " more" * (i // 4)
+        texts[200 + i] = " ".join(texts[i].split()[i // 4:])
+    sets = {i: {tuple(w[j:j + 5]) for j in range(len(w) - 4)} for i, w in ((i, words(t)) for i, t in texts.items())}
+    links = {(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len({len(sets[i]) for pair in links for i in pair}) > 5
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    alone = frame.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("own"))
+    path = repeated_passages.work_dir(spark, "test_partners", fresh=True)
+    partners = {tuple(r) for r in near_duplicates.rare_partners(frame, alone, path, 75).collect()}
+    assert links <= partners and len(partners) < 3 * len(texts)
+
+
 def test_repeats_equal_brute_force(docs):
     kept = rows(repeated_passages.remove_repeats(docs.dropDuplicates(["doc_id"]), "lang", with_text=False))
     seen = {}
