@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.plans import events, marks, numbers, queue, texts, updates
+from keyedflow.sources.queue import record_tasks
 
 BATCH_JOBS = [
     events.shared_event_type_counts, events.user_event_sessions, events.event_line_quarantine,
@@ -76,3 +77,20 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
     finally:
         spark.conf.set(key, before)
     pd.testing.assert_frame_equal(one, many)
+
+
+@pytest.mark.parametrize("job", [queue.tumbling_word_count, queue.sliding_word_count], ids=lambda j: j.__name__)
+def test_counts_by_window_lie_in_as_many_tasks_as_the_records_fill(spark, tmp_path, monkeypatch, job):
+    spark.range(1200).selectExpr(
+        "binary('k') AS key", "binary(string(id)) AS value", "'word-lines' AS topic", "int(id % 3) AS partition",
+        "id AS offset", "timestamp_seconds(id * 5) AS timestamp", "0 AS timestampType",
+    ).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    monkeypatch.setattr(queue, "record_tasks", lambda records: record_tasks(records, rows_per_task=100))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        sizes = job(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = 2400 if job is queue.sliding_word_count else 1200
+    assert sizes.sum() == rows and sizes.max() < rows / 5
