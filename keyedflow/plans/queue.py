@@ -12,7 +12,7 @@ from keyedflow.operators.changelog import window_totals
 from keyedflow.operators.scan import running, seq_chunk
 from keyedflow.operators.sketches import approx_distinct, heavy_hitters, quantile_summary
 from keyedflow.operators.words import (
-    interval_counts,
+    labelled_counts,
     sliced_window_counts,
     window_start_millis,
     windowed_counts,
@@ -90,7 +90,7 @@ def session_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def timer_flushed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts flushed every 2 s, labelled with the formatted start of their interval."""
-    return interval_counts(occurrences(spark, folder), 2)
+    return labelled_counts(window_counts(spark, folder, "2 seconds")[0])
 
 
 def queue_cumulative_word_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
     pd.testing.assert_frame_equal(one, many)
 
 
-@pytest.mark.parametrize("job", [queue.tumbling_word_count, queue.sliding_word_count], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [queue.tumbling_word_count, queue.sliding_word_count, queue.timer_flushed_word_counts], ids=lambda j: j.__name__)
 def test_counts_by_window_lie_in_as_many_tasks_as_the_records_fill(spark, tmp_path, monkeypatch, job):
     spark.range(1200).selectExpr(
         "binary('k') AS key", "binary(string(id)) AS value", "'word-lines' AS topic", "int(id % 3) AS partition",
