@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import running, running_many, seq_chunk, time_chunk
+from keyedflow.operators.scan import running_many, seq_chunk, time_chunk
 
 SEQ_CHUNK_ROWS = 1 << 20
 
@@ -40,14 +40,24 @@ def retract_changelog(rows: DataFrame, key: str = "word", weight: str = "w", ord
 
 
 def window_totals(window_counts: DataFrame, key: str = "word", start: str = "window_start",
-                  count: str = "cnt", chunk_seconds: int = 86_400) -> DataFrame:
+                  count: str = "cnt", chunk_seconds: int = 86_400, tasks: int | None = None) -> DataFrame:
     """Add ``total``: the key's count over this and all earlier windows.
 
     ``window_counts`` has one row per key and window, so the running sum runs
-    over windows, not over raw rows.
+    over windows, not over raw rows.  What a key has from earlier chunks of time joins
+    each chunk as a first row of its own, so the counts move once, to ``tasks`` tasks if given.
     """
-    return running(window_counts, [key], [start], time_chunk(start, chunk_seconds), count,
-                   how="sum", out="total").withColumn("total", F.col("total").cast("bigint"))
+    part = [key, "_chunk"]
+    counts = window_counts.withColumn("_chunk", time_chunk(start, chunk_seconds))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = counts.groupBy(*part).agg(F.sum(count).alias("_sum")).select(
+        *part, F.sum("_sum").over(earlier).alias("_carried")).where(F.col("_carried").isNotNull())
+    rows = counts.unionByName(carried, allowMissingColumns=True)
+    rows = rows.repartition(tasks, *part) if tasks else rows
+    upto = Window.partitionBy(*part).orderBy(F.col("_carried").isNull(), start).rowsBetween(
+        Window.unboundedPreceding, 0)
+    totals = rows.withColumn("total", F.sum(F.coalesce("_carried", count)).over(upto).cast("bigint"))
+    return totals.where(F.col("_carried").isNull()).drop("_chunk", "_carried")
 
 
 def totals_as_of(rows: DataFrame, as_of: str, key: str = "word", weight: str = "w",

@@ -95,15 +95,15 @@ def timer_flushed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def queue_cumulative_word_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per 5 s window and word in it: the word's running total up to that window."""
-    counted = windowed_counts(occurrences(spark, folder), "5 seconds").drop("window_end")
-    totals = window_totals(counted).select("window_start", "word", "total")
+    counted, tasks = window_counts(spark, folder, "5 seconds")
+    totals = window_totals(counted.drop("window_end"), tasks=tasks).select("window_start", "word", "total")
     return window_start_millis(totals).select("window_start_ms", "word", "total")
 
 
 def window_and_total_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per 2 s window and word: the window's count and the word's all-time count so far."""
-    counted = windowed_counts(occurrences(spark, folder), "2 seconds").drop("window_end")
-    totals = window_totals(counted)
+    counted, tasks = window_counts(spark, folder, "2 seconds")
+    totals = window_totals(counted.drop("window_end"), tasks=tasks)
     return totals.select("window_start", "word", F.col("cnt").alias("window_cnt"),
                          F.col("total").alias("total_cnt"))
 

@@ -1,4 +1,6 @@
-from keyedflow.operators.changelog import retract_changelog, totals_as_of
+from pyspark.sql import functions as F
+
+from keyedflow.operators.changelog import retract_changelog, totals_as_of, window_totals
 
 
 def test_retractions(spark):
@@ -31,3 +33,13 @@ def test_totals_as_of(spark):
                                   ("b", 1, dt.datetime(2024, 3, 6))], "word string, w long, ts timestamp")
     got = [tuple(r) for r in totals_as_of(rows, "2024-03-05 00:00:00").collect()]
     assert got == [("a", 2, dt.datetime(2024, 3, 4))]
+
+
+def test_window_totals_carry_over_days_and_keep_null_words_apart(spark):
+    rows = spark.createDataFrame([("a", 10, 1), ("a", 86_395, 2), ("a", 86_400, 4), ("a", 300_000, 8),
+                                  (None, 20, 16), (None, 90_000, 32), ("b", 90_000, 64)], "word string, s long, cnt long")
+    counts = rows.select("word", F.timestamp_seconds("s").alias("window_start"), "cnt")
+    for tasks in (None, 3):
+        got = {(r.word, int(r.window_start.timestamp())): (r.cnt, r.total) for r in window_totals(counts, tasks=tasks).collect()}
+        assert got == {("a", 10): (1, 1), ("a", 86_395): (2, 3), ("a", 86_400): (4, 7), ("a", 300_000): (8, 15),
+                       (None, 20): (16, 16), (None, 90_000): (32, 48), ("b", 90_000): (64, 64)}
