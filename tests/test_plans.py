@@ -80,7 +80,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
 
 
 @pytest.mark.parametrize("job", [queue.tumbling_word_count, queue.sliding_word_count, queue.timer_flushed_word_counts,
-                                 queue.window_and_total_counts], ids=lambda j: j.__name__)
+                                 queue.window_and_total_counts, queue.word_window_change_feed], ids=lambda j: j.__name__)
 def test_counts_by_window_lie_in_as_many_tasks_as_the_records_fill(spark, tmp_path, monkeypatch, job):
     spark.range(1200).selectExpr(
         "binary('k') AS key", "binary(string(id)) AS value", "'word-lines' AS topic", "int(id % 3) AS partition",
